@@ -30,4 +30,11 @@ def workspace(spark: SparkSession, name: str, given: str | None = None) -> str:
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Committed rows of a file sink; the schema makes an empty sink readable."""
-    return spark.read.schema(schema).parquet(path)
+    frame = spark.read.schema(schema).parquet(path)
+    return frame.select(*[f.name for f in frame.schema.fields if f.name in _names(schema)])
+
+
+def _names(schema: StructType | str) -> set[str]:
+    if isinstance(schema, str):
+        return {part.strip().split()[0] for part in schema.split(",")}
+    return set(schema.fieldNames())
