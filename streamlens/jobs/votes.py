@@ -67,7 +67,11 @@ def vote_totals_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     first = per_file.groupBy("political_party").agg(F.min("idx").alias("first_idx"))
     grid = first.select("political_party",
                         F.explode(F.sequence(F.col("first_idx"), last_idx)).alias("idx"))
-    filled = grid.join(per_file, ["political_party", "idx"], "left")
+    # NULL is a party of its own, so the join matches NULL to NULL.
+    filled = grid.alias("g").join(
+        per_file.alias("p"),
+        F.col("g.political_party").eqNullSafe(F.col("p.political_party")) & (F.col("g.idx") == F.col("p.idx")),
+        "left").select("g.political_party", "g.idx", "p.s", "p.c")
     running = Window.partitionBy("political_party").orderBy("idx").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     totals = filled.select(
@@ -90,7 +94,7 @@ def vote_daily_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("day", F.col("b.party").alias("party"), (-F.col("b.neg")).cast("long").alias("total_votes"))
 
 
-def vote_failure(rows: DataFrame):
+def vote_failure():
     """First failed validation rule of a vote row, NULL when clean."""
     return (F.when(is_blank("political_party"), F.lit("no_party"))
             .when(F.col("votes").isNull(), F.lit("no_votes"))
@@ -99,7 +103,7 @@ def vote_failure(rows: DataFrame):
 
 def _validation_writer(clean_path: str, quarantine_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = _clean_votes(batch).withColumn("reason", vote_failure(batch)).persist()
+        checked = _clean_votes(batch).withColumn("reason", vote_failure()).persist()
         try:
             clean = checked.where(F.col("reason").isNull()).select(
                 "party", "votes", F.col("ts").alias("event_time"), "file_name")
