@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 NON_ASCII = r"[^\x00-\x7F]"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
 

@@ -10,8 +10,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.jobs.common import read_sink, stream, workspace
+from streamlens.jobs.common import read_sink, stream, table, workspace
 from streamlens.operators.dedup import dedup, dedup_with_time, dedup_within
+from streamlens.sources.replay import read_replay, stage_replay
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import (
     default_state_partitions,
@@ -54,16 +55,21 @@ def keyvalue_dedup_with_time(spark: SparkSession, data_dir: str, work: str | Non
     return _drain(dedup_with_time(rows, ["key"], "arrived_at", DEDUP_DELAY), ws)
 
 
+REPLAY_SLICES = 16
+
+
 def keyvalue_dedup_within(spark: SparkSession, data_dir: str, work: str | None = None,
-                          files_per_batch: int = 25) -> DataFrame:
+                          slices: int = REPLAY_SLICES) -> DataFrame:
     """Drop a key that reappears within 10 s of its first arrival, across batches.
 
-    The landed files are consumed a few at a time, so repeats are caught
-    across micro-batches while state for a key is dropped once the
-    watermark passes its first arrival plus the delay.
+    The landed files are replayed in landing order as ``slices`` micro-
+    batches, so repeats are caught across batches while the state for a key
+    is dropped once the watermark passes its first arrival plus the delay.
     """
     ws = workspace(spark, "keyvalue_dedup_within", work)
-    rows = _kv(spark, data_dir, files_per_batch).select("key", "value", "arrived_at", "file_name")
+    landed = table(spark, data_dir, "keyed_values")
+    stage_replay(landed, "file_name", f"{ws}/replay", slices)
+    rows = read_replay(spark, f"{ws}/replay", landed.schema).select(*KV_COLUMNS)
     return _drain(dedup_within(rows, ["key"], "arrived_at", DEDUP_DELAY), ws)
 
 
