@@ -16,7 +16,11 @@ from streamlens.streaming import sinks
 from streamlens.streaming.runner import default_state_partitions, drain_with
 
 VOTE_SCHEMA = "political_party STRING, votes INT, timestamp STRING, file_name STRING"
-LEADERBOARD_ORDER = [F.desc_nulls_last("total_votes"), F.asc_nulls_last("political_party")]
+
+
+def leaderboard_order() -> list:
+    """Highest total first, then party name; NULL totals and parties last."""
+    return [F.desc_nulls_last("total_votes"), F.asc_nulls_last("political_party")]
 
 
 def vote_time(col: str = "timestamp"):
@@ -35,7 +39,7 @@ def _leaderboard_writer(path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A complete-mode batch is the whole (small) leaderboard; one sorted
         # file keeps it in rank order for readers.
-        ranked = batch.orderBy(*LEADERBOARD_ORDER)
+        ranked = batch.orderBy(*leaderboard_order())
         sinks.write_batch(ranked, batch_id, path, files=1)
     return handle
 
@@ -47,7 +51,7 @@ def vote_leaderboard(spark: SparkSession, data_dir: str, work: str | None = None
     drain_with(totals, _leaderboard_writer(f"{ws}/board"), f"{ws}/checkpoint", "complete",
                state_partitions=default_state_partitions(spark))
     board = sinks.read_latest_batch(spark, f"{ws}/board")
-    return board.select("window_start", "window_end", "political_party", "total_votes").orderBy(*LEADERBOARD_ORDER)
+    return board.select("window_start", "window_end", "political_party", "total_votes").orderBy(*leaderboard_order())
 
 
 def vote_totals_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
