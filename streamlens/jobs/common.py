@@ -13,9 +13,32 @@ def prepare(spark: SparkSession) -> None:
     ensure_utc(spark)
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch scan of a table, spread over all cores when it has fewer splits.
+
+    A small table stored as one large row group scans as a single task; a
+    round-robin spread then lets the CPU-heavy parsing use every core. Large
+    tables already have more splits than cores and are left as they are.
+    """
     prepare(spark)
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back.
+
+    Cuts the lineage before iterative work (model fitting), so each pass
+    reads a small written table and a lost executor does not recompute the
+    whole upstream plan.
+    """
+    path = f"{new_workspace(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "signal_catalog")
+    return table(spark, data_dir, "signal_catalog", spread=False)
 
 
 def _all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,13 +279,14 @@ def triage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantine_handler(readings_path: str, quarantine_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        # Classify once; both tables are written from the persisted result.
+        classed = S.classify(batch).persist()
         try:
-            usable, quarantined = S.split_usable(cached)
+            usable, quarantined = S.split_classified(classed)
             sinks.write_batch(usable, batch_id, readings_path)
             sinks.write_batch(quarantined, batch_id, quarantine_path)
         finally:
-            cached.unpersist()
+            classed.unpersist()
     return handle
 
 

@@ -3,8 +3,8 @@
 A sensor record's value is a JSON object whose field names are signal keys
 (plus ``TimeStamp``, the event time), so the signals are discovered from the
 data as a map and exploded to one row per reading. The same transforms run
-on a batch DataFrame and on a stream; the ``*_stream`` jobs add the sink,
-checkpoint and watermark that make them continuous.
+on a batch DataFrame and on a stream; the streaming jobs in
+`streamlens.jobs.sensors` add the sink, checkpoint and watermark.
 """
 
 from __future__ import annotations
@@ -135,9 +135,18 @@ def triage_counts(records: DataFrame) -> DataFrame:
     return triage(records).groupBy("status").agg(F.count(F.lit(1)).alias("records"))
 
 
+def classify(records: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
+    """Records with their triage class in ``_status``."""
+    return records.withColumn("_status", triage_status(F.col("value"), F.col("timestamp"), late_after))
+
+
 def split_usable(records: DataFrame, late_after: str = LATE_AFTER) -> tuple[DataFrame, DataFrame]:
     """(readings of valid and late records, quarantined records with reason)."""
-    classed = records.withColumn("_status", triage_status(F.col("value"), F.col("timestamp"), late_after))
+    return split_classified(classify(records, late_after))
+
+
+def split_classified(classed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records that carry ``_status`` into readings and quarantine."""
     usable = decode_readings(classed.where(F.col("_status").isin("valid", "late")))
     quarantine = classed.where(~F.col("_status").isin("valid", "late")).select(
         "topic", "partition", "offset",
@@ -149,7 +158,7 @@ def split_usable(records: DataFrame, late_after: str = LATE_AFTER) -> tuple[Data
 
 # ---------------------------------------------------------------- enrichment
 
-def enriched_messages(readings: DataFrame, lookup: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def enriched_messages(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Messages keyed by signal name whose value is the reading row as JSON.
 
     The JSON holds signalName, value (the integer reading), plant, line and

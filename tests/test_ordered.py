@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import keyed_ewma, keyed_lag, time_bucket
+from streamlens.operators.ordered import keyed_ewma, keyed_lag, keyed_neighbors, time_bucket
 
 
 def _rows(n_hot=3000, n_other=300, seed=5):
@@ -52,3 +52,17 @@ def test_lag_matches_loop(spark):
         prev = order[j - 1][2] if j and order[j - 1][0] == r[0] else None
         want.append((r[0], r[1], r[2], r[3], prev))
     assert sorted(want, key=str) == sorted(((r.k, r.t, r.x, r.i, r.prev_x) for r in got), key=str)
+
+
+def test_neighbors_match_loop(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, x INT, i INT")
+    got = keyed_neighbors(df, ["k"], [F.col("t"), F.col("x"), F.col("i")], ["x"], time_bucket("t", 900),
+                          previous=True, following=True).collect()
+    order = sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3]))
+    want = []
+    for j, r in enumerate(order):
+        prev = order[j - 1][2] if j and order[j - 1][0] == r[0] else None
+        nxt = order[j + 1][2] if j + 1 < len(order) and order[j + 1][0] == r[0] else None
+        want.append((r[0], r[1], r[2], r[3], prev, nxt))
+    assert sorted(want, key=str) == sorted(((r.k, r.t, r.x, r.i, r.prev_x, r.next_x) for r in got), key=str)
