@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamlens.jobs.common import read_sink, stream, table, workspace
 from streamlens.operators.dedup import dedup, dedup_with_time, dedup_within
 from streamlens.sources.replay import read_replay, stage_replay
+from streamlens.sources.tables import tail_catalog_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import (
     default_state_partitions,
@@ -82,10 +83,8 @@ def table_chain(spark: SparkSession, data_dir: str, work: str | None = None) ->
     ws = workspace(spark, "table_chain", work)
     name = f"streamlens_chain_{uuid.uuid4().hex[:12]}"
     rows = _kv(spark, data_dir).select(*KV_COLUMNS)
-    fill = (rows.writeStream.option("checkpointLocation", f"{ws}/fill_checkpoint")
-            .option("path", f"{ws}/table").trigger(availableNow=True))
-    wait(fill.toTable(name))
-    tail = spark.readStream.table(name)
+    wait(sinks.append_to_table(rows, name, f"{ws}/table", f"{ws}/fill_checkpoint"))
+    tail = tail_catalog_table(spark, name)
     drain_to_parquet(tail, f"{ws}/out", f"{ws}/tail_checkpoint")
     return read_sink(spark, f"{ws}/out", rows.schema)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,26 @@ def explode_fields(df: DataFrame, fields: Column, skip: Sequence[str] = (),
     """
     kept = F.map_filter(fields, lambda k, v: ~k.isin(list(skip))) if skip else fields
     return df.select("*", F.explode(kept).alias(name_col, value_col))
+
+
+def project_sql(df: DataFrame, *exprs: str) -> DataFrame:
+    """Project SQL expressions (``selectExpr``)."""
+    return df.selectExpr(*exprs)
+
+
+def apply_stages(df: DataFrame, *stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run cleaning or enrichment stages in order (each ``DataFrame -> DataFrame``)."""
+    return reduce(lambda acc, stage: acc.transform(stage), stages, df)
+
+
+def with_processing_time(df: DataFrame, name: str = "processed_at") -> DataFrame:
+    """Stamp rows with the time of the micro-batch (or query) that handles them."""
+    return df.withColumn(name, F.current_timestamp())
+
+
+def keyed_messages(df: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:
+    """Message frame: ``key`` as text and the chosen columns (all by default) as
+    a JSON ``value``, ready for a topic sink."""
+    chosen = list(cols) if cols else df.columns
+    return df.select(F.col(key).cast("string").alias("key"),
+                     F.to_json(F.struct(*chosen), {"ignoreNullFields": "true"}).alias("value"))

@@ -99,15 +99,14 @@ def alert_windows(enriched: DataFrame, size: str = ALERT_WINDOW, slide: str | No
 STATUSES = ("malformed", "incomplete", "inconsistent", "late", "valid")
 
 
-def triage_status(value: Column, arrival: Column, late_after: str = LATE_AFTER) -> Column:
-    """Class of one record; the first matching rule wins.
+def status_of(fields: Column, arrival: Column, late_after: str = LATE_AFTER) -> Column:
+    """Class of one record from its parsed payload map; the first rule wins.
 
     malformed: NULL, empty or not a JSON object. incomplete: no event time,
     or no signal with a value. inconsistent: the time does not parse or a
     signal value is not a number. late: event time more than ``late_after``
     before arrival. valid: the rest.
     """
-    fields = object_fields(as_text(value))
     signals = signal_fields(fields)
     raw_time = fields[TIME_FIELD]
     parsed_time = event_time(raw_time)
@@ -122,12 +121,16 @@ def triage_status(value: Column, arrival: Column, late_after: str = LATE_AFTER)
     )
 
 
+def classify(records: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
+    """Records with their triage class in ``_status``; each payload parsed once."""
+    parsed = records.withColumn("_f", object_fields(as_text("value")))
+    return parsed.withColumn("_status", status_of(F.col("_f"), F.col("timestamp"), late_after)).drop("_f")
+
+
 def triage(records: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
     """Every record with its class."""
-    return records.select(
-        "topic", "partition", "offset",
-        triage_status(F.col("value"), F.col("timestamp"), late_after).alias("status"),
-    )
+    return classify(records.select("topic", "partition", "offset", "timestamp", "value"), late_after).select(
+        "topic", "partition", "offset", F.col("_status").alias("status"))
 
 
 def triage_counts(records: DataFrame) -> DataFrame:
@@ -135,11 +138,6 @@ def triage_counts(records: DataFrame) -> DataFrame:
     return triage(records).groupBy("status").agg(F.count(F.lit(1)).alias("records"))
 
 
-def classify(records: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    """Records with their triage class in ``_status``."""
-    return records.withColumn("_status", triage_status(F.col("value"), F.col("timestamp"), late_after))
-
-
 def split_usable(records: DataFrame, late_after: str = LATE_AFTER) -> tuple[DataFrame, DataFrame]:
     """(readings of valid and late records, quarantined records with reason)."""
     return split_classified(classify(records, late_after))

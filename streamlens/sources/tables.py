@@ -46,3 +46,23 @@ def read_table_stream(
 def _is_local_dir(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     return "://" not in local and os.path.isdir(local)
+
+
+def tail_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Stream the rows appended to a catalog table by another query."""
+    return spark.readStream.table(name)
+
+
+def load_lookup(spark: SparkSession, source: DataFrame | str, schema, column: str | None = None) -> DataFrame:
+    """A cached lookup table from JSON documents.
+
+    ``source`` is a path of JSON files, or a frame whose ``column`` holds one
+    JSON document per row (for example configuration shipped as text).
+    """
+    from pyspark.sql import functions as F
+
+    if isinstance(source, str):
+        lookup = spark.read.schema(schema).option("multiLine", "true").json(source)
+    else:
+        lookup = source.select(F.from_json(F.col(column), schema).alias("_d")).select("_d.*")
+    return lookup.cache()

@@ -69,3 +69,11 @@ def write_snapshot(df: DataFrame, path: str, files: int | None = 1, fmt: str = "
     """Replace a result folder; ``files=1`` for small results read by people."""
     out = df.coalesce(files) if files else df
     out.write.mode("overwrite").format(fmt).save(path)
+
+
+def append_to_table(df: DataFrame, name: str, path: str, checkpoint: str, trigger_available_now: bool = True):
+    """Start a stream that appends to an external catalog table at ``path``."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).option("path", path)
+    if trigger_available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.toTable(name)

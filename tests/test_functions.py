@@ -74,3 +74,18 @@ def test_names_normalised(spark):
     out = df.select(normalize_upper("p").alias("n"), is_blank("p").alias("b")).collect()
     assert out[0].n == out[1].n == "PARTIDO ÑANDÚ"
     assert [r.b for r in out] == [False, False, True, True]
+
+
+def test_reshape_helpers(spark):
+    from streamlens.operators.reshape import apply_stages, explode_fields, keyed_messages, unpivot_columns
+
+    wide = spark.createDataFrame([("t1", "134", None)], "TimeStamp STRING, `Int_11_o(001)_09` STRING, `Prs(2)` STRING")
+    long = unpivot_columns(wide, ["TimeStamp"], ["Int_11_o(001)_09", "Prs(2)"]).collect()
+    assert sorted((r.signal_key, r.value) for r in long) == [("Int_11_o(001)_09", "134"), ("Prs(2)", None)]
+    payloads = spark.createDataFrame([('{"a": "1", "TimeStamp": "x"}',)], "v STRING")
+    fields = explode_fields(payloads, object_fields("v"), skip=["TimeStamp"]).collect()
+    assert [(r.field, r.raw) for r in fields] == [("a", "1")]
+    staged = apply_stages(wide, lambda d: d.withColumn("n", F.lit(1)), lambda d: d.where("n = 1"))
+    assert staged.count() == 1
+    msg = keyed_messages(spark.createDataFrame([("press", 134, None)], "name STRING, value INT, plant STRING"), "name")
+    assert msg.first().asDict() == {"key": "press", "value": '{"name":"press","value":134}'}

@@ -123,3 +123,46 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     merge.merge_batch(b1, 1, table, ["k"], ["t", "r"])
     again = sorted(tuple(r) for r in merge.read_current(spark, table).select("k", "r", "t").collect())
     assert once == again == [("s1", 5, _at("00:10")), ("s2", 8, _at("00:00")), ("s3", 1, _at("00:01"))]
+
+
+def test_alert_stream_resumes_without_repeating_windows(spark, scratch):
+    from streamlens.plans import sensors as S
+    from tests.records import frame, record
+
+    catalog = spark.createDataFrame([("s1", "press", "Integer", "P1", "L1")],
+                                    "signalKey STRING, signalName STRING, dataType STRING, plant STRING, line STRING")
+
+    def batch(offsets, minute):
+        # Made-up sensor records: one reading every 5 seconds for a minute.
+        rows = [record(f'{{"s1": "{140 + (i % 3)}", "TimeStamp": "2026-03-02T10:{minute:02d}:{5 * i:02d}.000Z"}}',
+                       o, _at(f"{minute:02d}:59")) for i, o in enumerate(offsets)]
+        return frame(spark, rows)
+
+    src = f"{scratch}/records"
+    batch(range(0, 12), 0).coalesce(1).write.parquet(f"{src}/part-0")
+
+    def run():
+        records = spark.readStream.schema(batch([0], 0).schema).option("recursiveFileLookup", "true").parquet(src)
+        alerts = S.alert_windows(S.enrich_readings(S.decode_readings(records), catalog), watermark="10 seconds")
+        drain_to_parquet(alerts, f"{scratch}/alerts", f"{scratch}/ck")
+        return spark.read.parquet(f"{scratch}/alerts")
+
+    first = run().count()
+    batch(range(12, 24), 1).coalesce(1).write.parquet(f"{src}/part-1")
+    out = run()
+    again = run()
+    starts = [r.window_start for r in out.collect()]
+    assert first > 0 and len(starts) == len(set(starts)) == again.count()
+    assert len(starts) > first
+
+
+def test_batch_final_windows_equal_append_stream(spark, sf001):
+    from streamlens.jobs import sensors
+    from streamlens.operators.windows import final_windows
+    from streamlens.plans import sensors as S
+
+    records = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
+    enriched = S.enrich_readings(S.decode_readings(records), spark.read.parquet(f"{sf001}/signal_catalog.parquet"))
+    batch = final_windows(S.alert_windows(enriched), enriched, "event_time", 10)
+    streamed = sensors.sensor_alerts(spark, sf001)
+    assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
