@@ -6,6 +6,8 @@ PAIRS = {
     "sensor_reading_decode": (sensors.sensor_reading_decode, "sensor_readings"),
     "sensor_alerts": (sensors.sensor_alerts, "sensor_alerts"),
     "reading_triage": (sensors.reading_triage, "sensor_record_triage"),
+    "sensor_message_landing": (sensors.sensor_message_landing, "landed_sensor_records"),
+    "sensor_ingest_quarantine": (sensors.sensor_ingest_quarantine, "quarantined_sensor_records"),
     "triage_counts": (sensors.triage_counts, "sensor_triage_counts"),
     "signal_key_discovery": (sensors.signal_key_discovery, "signal_keys_seen"),
     "signal_hourly_stats": (sensors.signal_hourly_stats, "signal_hour_stats"),
