@@ -328,3 +328,36 @@ def sensor_message_landing(spark: SparkSession, data_dir: str, work: str | None
                                 F.col("value").cast("string").alias("value"))
         drain_to_parquet(landed, f"{ws}/landed", f"{ws}/checkpoint")
     return read_sink(spark, f"{ws}/landed", landed.schema)
+
+
+# ---------------------------------------------------------------- input quality
+
+WATERMARK_CANDIDATES = (("10 seconds", 10), ("1 minute", 60), ("10 minutes", 600), ("1 hour", 3600))
+
+
+def quarantine_reasons_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records per reason, topic and UTC arrival hour."""
+    classed = S.classify(_records(spark, data_dir))
+    bad = classed.where(~F.col("_status").isin("valid", "late"))
+    return bad.groupBy(F.col("_status").alias("reason"), "topic",
+                       utc_hour("timestamp").alias("hour_start")).agg(F.count(F.lit(1)).alias("records"))
+
+
+def watermark_drop_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each signal's timed readings that arrive later than a delay.
+
+    One pass over the readings computes the counts for every candidate
+    delay; the candidates are then unpivoted to one row per delay.
+    """
+    r = S.decode_readings(_records(spark, data_dir)).where(F.col("event_time").isNotNull())
+    lag = epoch_seconds("arrival_time") - epoch_seconds("event_time")
+    counts = r.groupBy("signal_key").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.count(F.when(lag > secs, 1)).alias(f"late_{i}") for i, (_, secs) in enumerate(WATERMARK_CANDIDATES)])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(label).alias("delay"), F.lit(secs).alias("delay_seconds"), F.col(f"late_{i}").alias("later"))
+        for i, (label, secs) in enumerate(WATERMARK_CANDIDATES)]))
+    out = counts.select("signal_key", "readings", rows.alias("c"))
+    return out.select("signal_key", F.col("c.delay").alias("delay"), F.col("c.delay_seconds").alias("delay_seconds"),
+                      "readings", F.col("c.later").alias("later_than_delay"),
+                      (F.col("c.later") / F.col("readings")).alias("share"))

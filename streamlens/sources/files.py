@@ -1,5 +1,5 @@
 """File readers for landed JSON-lines, CSV and text, batch and streaming,
-plus the counter source and a replayer that lands rows file by file.
+and the counter (rate) source. Ordered replays live in `sources.replay`.
 """
 
 from __future__ import annotations
@@ -46,18 +46,3 @@ def read_rate(spark: SparkSession, rows_per_second: int, micro_batch: bool = Fal
     if num_partitions:
         reader = reader.option("numPartitions", str(num_partitions))
     return reader.load()
-
-
-def land_by_file(rows: DataFrame, file_col: str, path: str, fmt: str = "parquet") -> None:
-    """Write rows into one folder per landed file, named by ``file_col``.
-
-    Replaying those folders in name order with one file per trigger gives
-    a stream that sees the files in landing order.
-    """
-    (rows.repartition(file_col).write.mode("errorifexists").partitionBy(file_col).format(fmt).save(path))
-
-
-def stage_json_lines(lines: DataFrame, value_col: str, file_col: str, path: str) -> None:
-    """Write raw JSON-lines text as text files, one folder per landed file."""
-    (lines.select(F.col(value_col).alias("value"), file_col)
-        .repartition(file_col).write.mode("errorifexists").partitionBy(file_col).text(path))

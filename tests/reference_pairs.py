@@ -9,6 +9,8 @@ PAIRS = {
     "sensor_message_landing": (sensors.sensor_message_landing, "landed_sensor_records"),
     "sensor_ingest_quarantine": (sensors.sensor_ingest_quarantine, "quarantined_sensor_records"),
     "triage_counts": (sensors.triage_counts, "sensor_triage_counts"),
+    "quarantine_reasons_hourly": (sensors.quarantine_reasons_hourly, "quarantine_reason_hours"),
+    "watermark_drop_share": (sensors.watermark_drop_share, "late_reading_shares"),
     "signal_key_discovery": (sensors.signal_key_discovery, "signal_keys_seen"),
     "signal_hourly_stats": (sensors.signal_hourly_stats, "signal_hour_stats"),
     "signal_latest_reading": (sensors.signal_latest_reading, "sensor_latest_per_signal"),
