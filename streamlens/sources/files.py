@@ -5,7 +5,6 @@ and the counter (rate) source. Ordered replays live in `sources.replay`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
