@@ -73,19 +73,31 @@ def sensor_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -
     return read_sink(spark, f"{ws}/alerts", alerts.schema)
 
 
-def _alert_log_handler(path: str):
+NOTICE_SCHEMA = "batch_id BIGINT, alerting_windows BIGINT"
+
+
+def _alert_log_handler(path: str, notices: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerting = batch.where("is_alert").drop("is_alert").persist()
         try:
             sinks.write_batch(alerting.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, path)
             count = alerting.count()
             if count:
+                # One notice per batch holding an alert: logged, and kept as a
+                # row under the batch id so a retried batch does not repeat it.
                 log.warning("batch %d: %d alerting windows", batch_id, count)
+                notice = batch.sparkSession.createDataFrame([(batch_id, count)], NOTICE_SCHEMA)
+                sinks.write_batch(notice, batch_id, notices)
         finally:
             alerting.unpersist()
     return handle
 
 
+def read_alert_notices(spark: SparkSession, work: str) -> DataFrame:
+    """Notices raised by a `sensor_alert_log` run in workspace ``work``."""
+    return spark.read.schema(NOTICE_SCHEMA).option("basePath", f"{work}/notices").parquet(f"{work}/notices")
+
+
 def sensor_alert_log(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Alerting windows tagged with the micro-batch that emitted them.
 
@@ -95,7 +107,7 @@ def sensor_alert_log(spark: SparkSession, data_dir: str, work: str | None = None
     ws = workspace(spark, "sensor_alert_log", work)
     readings = S.decode_readings(stream(spark, data_dir, "sensor_messages"))
     alerts = S.alert_windows(S.enrich_readings(readings, _catalog(spark, data_dir)), watermark=S.ALERT_DELAY)
-    drain_with(alerts, _alert_log_handler(f"{ws}/log"), f"{ws}/checkpoint", "append",
+    drain_with(alerts, _alert_log_handler(f"{ws}/log", f"{ws}/notices"), f"{ws}/checkpoint", "append",
                state_partitions=default_state_partitions(spark))
     schema = alerts.drop("is_alert").withColumn("batch_id", F.lit(0).cast("long")).schema
     rows = spark.read.schema(schema).option("basePath", f"{ws}/log").parquet(f"{ws}/log")

@@ -117,3 +117,16 @@ def test_leaderboard_is_ordered(spark, sf001):
     keys = [(-(r.total_votes if r.total_votes is not None else -10**18),
              r.political_party is None, r.political_party or "") for r in rows]
     assert keys == sorted(keys)
+
+
+def test_alert_notices_one_per_alerting_batch(spark, sf001, scratch):
+    log = sensors.sensor_alert_log(spark, sf001, work=scratch)
+    notices = sensors.read_alert_notices(spark, scratch).collect()
+    per_batch = Counter(r.batch_id for r in log.select("batch_id").collect())
+    assert {r.batch_id: r.alerting_windows for r in notices} == dict(per_batch)
+
+
+def test_merge_job_rerun_leaves_table_unchanged(spark, sf001, scratch):
+    first = sorted(tuple(r) for r in sensors.signal_latest_reading(spark, sf001, work=scratch).collect())
+    again = sorted(tuple(r) for r in sensors.signal_latest_reading(spark, sf001, work=scratch).collect())
+    assert first == again and len(first) > 0
