@@ -55,8 +55,9 @@ def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_key_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The message keys with the most records and their share (a top-k report)."""
     rec = table(spark, data_dir, "sensor_messages")
-    total = rec.agg(F.count(F.lit(1))).scalar()
     counts = rec.groupBy(F.col("key").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("records"))
+    # The total comes from the per-key counts, so the records are scanned once.
+    total = counts.agg(F.sum("records")).scalar()
     order = [F.desc("records"), F.asc_nulls_last("key")]
     best = counts.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
