@@ -231,9 +231,10 @@ def signal_silence_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int
 def reading_ewma(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
     """EWMA of each signal's readings in event-time order (hot-key safe)."""
     r = S.usable_readings(S.decode_readings(_records(spark, data_dir)))
-    rows = r.select("topic", "partition", "offset", "signal_key", "event_time", "reading")
-    return keyed_ewma(rows, ["signal_key"], ["event_time", "reading", "topic", "partition", "offset"],
-                      "reading", alpha)
+    cols = ["topic", "partition", "offset", "signal_key", "event_time", "reading"]
+    smoothed = keyed_ewma(r.select(*cols), ["signal_key"], ["event_time", "reading", "topic", "partition", "offset"],
+                          "reading", alpha)
+    return smoothed.select(*cols, "ewma")
 
 
 def reading_zscore_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:

@@ -66,3 +66,9 @@ def test_neighbors_match_loop(spark):
         nxt = order[j + 1][2] if j + 1 < len(order) and order[j + 1][0] == r[0] else None
         want.append((r[0], r[1], r[2], r[3], prev, nxt))
     assert sorted(want, key=str) == sorted(((r.k, r.t, r.x, r.i, r.prev_x, r.next_x) for r in got), key=str)
+
+
+def test_reading_ewma_columns(spark, sf001):
+    from streamlens.jobs.sensors import reading_ewma
+    assert reading_ewma(spark, sf001).columns == [
+        "topic", "partition", "offset", "signal_key", "event_time", "reading", "ewma"]
