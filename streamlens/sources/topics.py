@@ -64,9 +64,34 @@ def select_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     return records.where(F.col("topic").isin(list(topics)))
 
 
+REGEX_META = set(".^$*+?()[]{}|\\")
+
+
+def literal_prefix(pattern: str) -> str:
+    """Text every whole-name match of ``pattern`` must start with ("" if unknown)."""
+    if "|" in pattern:
+        return ""
+    out: list[str] = []
+    for ch in pattern:
+        if ch in REGEX_META:
+            if ch in "*?{" and out:
+                out.pop()  # the quantifier makes the previous character optional
+            break
+        out.append(ch)
+    return "".join(out)
+
+
 def select_topic_pattern(records: DataFrame, pattern: str) -> DataFrame:
-    """Records whose whole topic name matches ``pattern`` (Java regex)."""
-    return records.where(F.col("topic").rlike(f"^(?:{pattern})$"))
+    """Records whose whole topic name matches ``pattern`` (Java regex).
+
+    A literal prefix of the pattern is also applied as ``startswith``, which
+    Parquet scans can push down to skip row groups of other topics.
+    """
+    matches = F.col("topic").rlike(f"^(?:{pattern})$")
+    prefix = literal_prefix(pattern)
+    if prefix:
+        matches = F.col("topic").startswith(prefix) & matches
+    return records.where(matches)
 
 
 def decode_records(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:

@@ -89,3 +89,15 @@ def test_reshape_helpers(spark):
     assert staged.count() == 1
     msg = keyed_messages(spark.createDataFrame([("press", 134, None)], "name STRING, value INT, plant STRING"), "name")
     assert msg.first().asDict() == {"key": "press", "value": '{"name":"press","value":134}'}
+
+
+def test_topic_pattern_prefix_and_whole_name_match(spark):
+    from streamlens.sources.topics import literal_prefix, select_topic_pattern
+
+    assert literal_prefix("topic_x.*") == "topic_x"
+    assert literal_prefix("topic_xy*") == "topic_x"
+    assert literal_prefix("a|b") == "" and literal_prefix(".*x") == ""
+    topics = ["topic_x", "topic_x1", "topic_x10", "old_topic_x1", "Topic_X1", "topic_y1", "topic_x3"]
+    df = spark.createDataFrame([(t,) for t in topics], "topic STRING")
+    assert sorted(r.topic for r in select_topic_pattern(df, "topic_x.*").collect()) == [
+        "topic_x", "topic_x1", "topic_x10", "topic_x3"]
