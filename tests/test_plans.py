@@ -34,3 +34,21 @@ def test_aggregates_combine_before_shuffle(spark, sf001):
 def test_name_normalising_is_the_only_python_step(spark, sf001):
     plan = _plan(votes.vote_daily_winner(spark, sf001))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_alert_stream_plan_broadcasts_catalogue_into_state(spark, sf001, scratch):
+    from streamlens.plans import sensors as S
+    from streamlens.sources.tables import read_table_stream
+    from streamlens.streaming.runner import drain_to_parquet
+
+    records = read_table_stream(spark, sf001, "sensor_messages")
+    alerts = S.alert_windows(S.enrich_readings(S.decode_readings(records),
+                                               spark.read.parquet(f"{sf001}/signal_catalog.parquet")),
+                             watermark="10 seconds")
+    query = drain_to_parquet(alerts, f"{scratch}/out", f"{scratch}/ck")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        query.explain()
+    plan = buf.getvalue()
+    assert "BroadcastHashJoin" in plan and "StateStoreSave" in plan and "EventTimeWatermark" in plan
+    assert "EvalPython" not in plan
