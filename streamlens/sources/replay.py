@@ -32,7 +32,10 @@ def slice_files(rows: DataFrame, file_col: str, slices: int) -> tuple[DataFrame,
     count = max(1, min(slices, total))
     ranked = files.withColumn("_idx", F.row_number().over(Window.orderBy(file_col)) - 1)
     ranked = ranked.withColumn(SLICE_COL, F.floor(F.col("_idx") * F.lit(count) / F.lit(max(total, 1))).cast("int"))
-    return rows.join(ranked.select(file_col, SLICE_COL), file_col), count
+    ranked = ranked.select(F.col(file_col).alias("_file"), SLICE_COL)
+    # A NULL file name is a file of its own (first in order); no row is dropped.
+    joined = rows.join(ranked, rows[file_col].eqNullSafe(ranked["_file"]))
+    return joined.drop("_file"), count
 
 
 def stage_replay(rows: DataFrame, file_col: str, path: str, slices: int) -> int:

@@ -166,3 +166,11 @@ def test_batch_final_windows_equal_append_stream(spark, sf001):
     batch = final_windows(S.alert_windows(enriched), enriched, "event_time", 10)
     streamed = sensors.sensor_alerts(spark, sf001)
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_replay_keeps_rows_without_a_file_name(spark, scratch):
+    rows = spark.createDataFrame([(None, 1), ("f1", 2), ("f2", 3), (None, 4)], "file_name STRING, n INT")
+    assert stage_replay(rows, "file_name", f"{scratch}/r", slices=3) == 3
+    seen = read_replay(spark, f"{scratch}/r", rows.schema)
+    drain_to_parquet(seen, f"{scratch}/out", f"{scratch}/ck")
+    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 4]
