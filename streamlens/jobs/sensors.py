@@ -52,8 +52,9 @@ def sensor_reading_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal key seen in payloads, its record count, and catalogue status."""
     fields = object_fields(as_text("value"))
+    # A field name written twice in one payload still counts that record once.
     keys = (_records(spark, data_dir)
-            .select(F.explode(F.map_keys(S.signal_fields(fields))).alias("signal_key")))
+            .select(F.explode(F.array_distinct(F.map_keys(S.signal_fields(fields)))).alias("signal_key")))
     counts = keys.groupBy("signal_key").agg(F.count(F.lit(1)).alias("records"))
     known = _catalog(spark, data_dir).select(F.col("signalKey").alias("signal_key")).distinct()
     flagged = counts.join(known.withColumn("in_catalog", F.lit(True)), "signal_key", "left")
