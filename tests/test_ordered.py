@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import keyed_ewma, keyed_lag, keyed_neighbors, time_bucket
+from streamlens.operators.ordered import keyed_ewma, keyed_fill_forward, keyed_lag, keyed_neighbors, time_bucket
 
 
 def _rows(n_hot=3000, n_other=300, seed=5):
@@ -72,3 +72,22 @@ def test_reading_ewma_columns(spark, sf001):
     from streamlens.jobs.sensors import reading_ewma
     assert reading_ewma(spark, sf001).columns == [
         "topic", "partition", "offset", "signal_key", "event_time", "reading", "ewma"]
+
+
+def test_fill_forward_matches_loop(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for i in range(2500):
+        key = "HOT" if i % 5 else f"k{i % 3}"
+        value = rnd.randint(0, 99) if rnd.random() < 0.05 else None  # sparse marks cross bucket edges
+        rows.append((key, base + dt.timedelta(seconds=rnd.randint(0, 6 * 3600)), i, value))
+    df = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, i INT, v INT")
+    got = {(r.k, r.i): r.filled for r in keyed_fill_forward(
+        df, ["k"], [F.col("t"), F.col("i")], "v", time_bucket("t", 900), "filled").collect()}
+    want, last = {}, {}
+    for key, ts, i, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        if v is not None:
+            last[key] = v
+        want[(key, i)] = last.get(key)
+    assert got == want
