@@ -2,7 +2,7 @@
 -- (DuckDB). Signal keys are the JSON field names other than TimeStamp;
 -- a name written twice gives two rows, each with its own value.
 WITH objs AS (
-  SELECT topic, "partition", "offset", "timestamp" AS arrival_time, decode(value) AS v
+  SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS arrival_time, decode(value) AS v
   FROM sensor_messages
   WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)::JSON) = 'OBJECT'
 ),

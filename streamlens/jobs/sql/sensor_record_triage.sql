@@ -42,6 +42,6 @@ SELECT topic, "partition", "offset",
   CASE WHEN NOT is_obj THEN 'malformed'
        WHEN raw_time IS NULL OR valued = 0 THEN 'incomplete'
        WHEN event_time IS NULL OR bad > 0 THEN 'inconsistent'
-       WHEN event_time < arrival::TIMESTAMP - INTERVAL 10 MINUTE THEN 'late'
+       WHEN event_time < (arrival AT TIME ZONE 'UTC') - INTERVAL 10 MINUTE THEN 'late'
        ELSE 'valid' END AS status
 FROM parsed
