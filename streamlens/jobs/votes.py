@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.casting import ZONELESS_SPACE_OR_T, parse_time, utc_date
 from streamlens.functions.text import is_blank, normalize_upper
 from streamlens.jobs.common import read_sink, stream, table, workspace
+from streamlens.operators.joins import enrich
 from streamlens.operators.windows import windowed
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import default_state_partitions, drain_with
@@ -84,15 +85,32 @@ def vote_totals_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(files, "idx").select("file_name", "political_party", "total_votes")
 
 
+def party_names(rows: DataFrame) -> DataFrame:
+    """One row per distinct party spelling with its normalised name.
+
+    Normalising (NFC needs Python) runs once per spelling, not once per row.
+    """
+    spellings = rows.select("political_party").where(F.col("political_party").isNotNull()).distinct()
+    return spellings.withColumn("party", normalize_upper("political_party"))
+
+
 def _clean_votes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ts", vote_time()).withColumn("party", normalize_upper("political_party"))
+    """Rows with their UTC time and normalised party (joined per spelling)."""
+    named = enrich(rows, party_names(rows), "political_party", how="left", cache=False)
+    return named.withColumn("ts", vote_time())
 
 
 def vote_daily_winner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC day, the normalised party with the most votes (ties: least name)."""
-    rows = _clean_votes(table(spark, data_dir, "vote_rows")).where(
+    """Per UTC day, the normalised party with the most votes (ties: least name).
+
+    Votes are first summed per day and exact spelling, so names are
+    normalised on that small table before the final per-party totals.
+    """
+    rows = table(spark, data_dir, "vote_rows").withColumn("ts", vote_time()).where(
         F.col("ts").isNotNull() & F.col("votes").isNotNull() & ~is_blank("political_party"))
-    totals = rows.groupBy(utc_date("ts").alias("day"), "party").agg(F.sum("votes").alias("total_votes"))
+    per_spelling = rows.groupBy(utc_date("ts").alias("day"), "political_party").agg(F.sum("votes").alias("v"))
+    named = per_spelling.withColumn("party", normalize_upper("political_party"))
+    totals = named.groupBy("day", "party").agg(F.sum("v").alias("total_votes"))
     best = totals.groupBy("day").agg(
         F.min(F.struct((-F.col("total_votes")).alias("neg"), F.col("party"))).alias("b"))
     return best.select("day", F.col("b.party").alias("party"), (-F.col("b.neg")).cast("long").alias("total_votes"))

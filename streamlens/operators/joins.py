@@ -16,25 +16,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cache a batch lookup and hint a broadcast when its row count allows.
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = True) -> DataFrame:
+    """Hint a broadcast of a batch lookup when its row count allows.
 
-    The lookup is read once and kept cached, so every micro-batch joins the
-    same snapshot.
+    With ``cache`` the lookup is read once and kept, so every micro-batch of
+    a stream joins the same snapshot. Lookups built inside a micro-batch
+    handler pass ``cache=False`` so that nothing stays cached per batch.
     """
-    cached = lookup.cache()
-    rows = cached.count()
-    return F.broadcast(cached) if rows <= max_rows else cached
+    frame = lookup.cache() if cache else lookup
+    rows = frame.count()
+    return F.broadcast(frame) if rows <= max_rows else frame
 
 
 def enrich(stream: DataFrame, lookup: DataFrame, on: Column | str | Sequence[str],
-           how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, cache: bool = True) -> DataFrame:
     """Join rows (batch or stream) to a static lookup.
 
     Inner by default: rows without a lookup match drop out, and a key that
     the lookup holds twice joins every copy.
     """
-    return stream.join(broadcast_if_small(lookup, max_rows), on, how)
+    return stream.join(broadcast_if_small(lookup, max_rows, cache), on, how)
 
 
 def join_streams(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
