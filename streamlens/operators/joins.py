@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup (rows) that is shipped whole to every task: about 10 MB at
+# ~100 bytes per row, in line with Spark's own default broadcast threshold.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = True) -> DataFrame:

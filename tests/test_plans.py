@@ -52,3 +52,18 @@ def test_alert_stream_plan_broadcasts_catalogue_into_state(spark, sf001, scratch
     plan = buf.getvalue()
     assert "BroadcastHashJoin" in plan and "StateStoreSave" in plan and "EventTimeWatermark" in plan
     assert "EvalPython" not in plan
+
+
+def test_lookup_above_the_bound_is_shuffled_not_broadcast(spark):
+    from streamlens.operators.joins import enrich
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    lookup = spark.range(50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = _plan(enrich(facts, lookup, "k", max_rows=100))
+        large = _plan(enrich(facts, lookup, "k", max_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large
