@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.casting import epoch_seconds, utc_date, utc_hour
 from streamlens.functions.json import as_text, object_fields
 from streamlens.jobs.common import read_sink, stream, table, workspace
-from streamlens.operators.ordered import keyed_ewma, keyed_fill_forward, keyed_lag, keyed_neighbors, time_bucket
+from streamlens.operators.ordered import keyed_ewma, keyed_lag, keyed_row_number, time_bucket
 from streamlens.operators.windows import windowed
 from streamlens.plans import sensors as S
 from streamlens.streaming import merge, sinks
@@ -120,24 +120,19 @@ def sensor_alert_log(spark: SparkSession, data_dir: str, work: str | None = None
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of back-to-back alerting windows per signal name, plant and line.
 
-    An alerting window starts a run when the group's previous alerting
-    window does not end where it begins. Each window then takes the start
-    of its run (the latest run start at or before it) and runs are grouped
-    on that. Both steps are bucketed per (group, day), so a busy group is
-    never ordered by a single task.
+    Gaps and islands: along a run of adjacent 10-second windows, the window
+    number minus the window's rank among the group's alerting windows is
+    constant, so runs are groups of that difference. The rank is computed
+    per (group, day) bucket plus the counts of earlier days, so a busy
+    group is never ordered by a single task.
     """
     group = ["signalName", "plant", "line"]
     keys = [f"_{g}" for g in group]
     alerting = _all_windows(spark, data_dir).where("is_alert").select(
         *group, *[F.coalesce(F.col(g), F.lit("\u0000")).alias(f"_{g}") for g in group],
         "window_start", "window_end", "min_value")
-    day = time_bucket("window_start", 86400)
-    with_prev = keyed_neighbors(alerting, keys, [F.col("window_start")], ["window_end"], day)
-    starts = with_prev.withColumn(
-        "_run_start",
-        F.when(F.col("prev_window_end").isNull() | (F.col("prev_window_end") != F.col("window_start")),
-               F.col("window_start")))
-    runs = keyed_fill_forward(starts, keys, [F.col("window_start")], "_run_start", day, "_run")
+    ranked = keyed_row_number(alerting, keys, [F.col("window_start")], time_bucket("window_start", 86400), "_rank")
+    runs = ranked.withColumn("_run", F.floor(F.unix_seconds("window_start") / 10) - F.col("_rank"))
     return runs.groupBy(*keys, "_run").agg(
         *[F.first(g).alias(g) for g in group],
         F.min("window_start").alias("episode_start"),

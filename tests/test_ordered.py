@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import keyed_ewma, keyed_fill_forward, keyed_lag, keyed_neighbors, time_bucket
+from streamlens.operators.ordered import keyed_ewma, keyed_fill_forward, keyed_lag, keyed_neighbors, keyed_row_number, time_bucket
 
 
 def _rows(n_hot=3000, n_other=300, seed=5):
@@ -91,3 +91,16 @@ def test_fill_forward_matches_loop(spark):
             last[key] = v
         want[(key, i)] = last.get(key)
     assert got == want
+
+
+def test_row_number_matches_loop(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, x INT, i INT")
+    got = {(r.k, r.t, r.x, r.i, r.rn) for r in keyed_row_number(
+        df, ["k"], [F.col("t"), F.col("x"), F.col("i")], time_bucket("t", 900), "rn").collect()}
+    want, seen = set(), {}
+    for key, ts, x, i in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3])):
+        seen[key] = seen.get(key, 0) + 1
+        want.add((key, ts, x, i, seen[key]))
+    # Repeated rows are identical, so their positions may swap; compare the sets.
+    assert got == want
