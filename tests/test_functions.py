@@ -101,3 +101,38 @@ def test_topic_pattern_prefix_and_whole_name_match(spark):
     df = spark.createDataFrame([(t,) for t in topics], "topic STRING")
     assert sorted(r.topic for r in select_topic_pattern(df, "topic_x.*").collect()) == [
         "topic_x", "topic_x1", "topic_x10", "topic_x3"]
+
+
+def test_lookup_and_struct_helpers(spark, scratch):
+    import json as _json
+
+    from streamlens.operators.reshape import add_constant, flatten_struct, pick_fields
+    from streamlens.sources.tables import load_lookup
+
+    schema = "signalKey STRING, signalName STRING, plant STRING"
+    docs = spark.createDataFrame([('{"signalKey": "s1", "signalName": "press", "plant": "P1"}',),
+                                  ('{"signalKey": "s2", "signalName": "temp"}',)], "doc STRING")
+    from_column = load_lookup(spark, docs, schema, column="doc")
+    assert sorted((tuple(r) for r in from_column.collect()), key=str) == [("s1", "press", "P1"), ("s2", "temp", None)]
+
+    path = f"{scratch}/lookup"
+    spark.createDataFrame([(_json.dumps({"signalKey": "s3", "signalName": "flow", "plant": "P2"}, indent=2),)],
+                          "value STRING").coalesce(1).write.text(path)
+    assert [tuple(r) for r in load_lookup(spark, path, schema).collect()] == [("s3", "flow", "P2")]
+
+    nested = spark.createDataFrame([("t", ("a", 1))], "topic STRING, p STRUCT<company: STRING, employees: INT>")
+    assert flatten_struct(nested, "p").columns == ["company", "employees"]
+    assert pick_fields(nested, "p", ["employees"], keep=["topic"]).first().asDict() == {"topic": "t", "employees": 1}
+    assert add_constant(nested, "tag", "landed").first().tag == "landed"
+
+
+def test_type_counts_land_as_one_json_file(spark, sf001, scratch):
+    import os
+
+    from streamlens.jobs import aircraft
+
+    counts = aircraft.aircraft_type_counts(spark, sf001, work=scratch)
+    folder = f"{scratch}/counts".removeprefix("file:")
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert len(parts) == 1 and parts[0].endswith(".json")
+    assert counts.agg({"count": "sum"}).first()[0] == spark.read.parquet(f"{sf001}/aircraft_rows.parquet").count()
