@@ -41,9 +41,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+MAX_FILES_SETTING = "streamlens.stream.maxFilesPerTrigger"
+
+
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream.
+
+    Without a limit the whole landed backlog is one micro-batch, which is
+    what makes every row on time. On a large backlog set the session option
+    ``streamlens.stream.maxFilesPerTrigger`` to bound each micro-batch; rows
+    that then arrive behind the watermark are treated as late.
+    """
     prepare(spark)
-    return read_table_stream(spark, data_dir, name, max_files_per_trigger)
+    limit = max_files_per_trigger or spark.conf.get(MAX_FILES_SETTING, None)
+    return read_table_stream(spark, data_dir, name, int(limit) if limit else None)
 
 
 def workspace(spark: SparkSession, name: str, given: str | None = None) -> str:

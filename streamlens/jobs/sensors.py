@@ -381,3 +381,16 @@ def watermark_drop_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("signal_key", F.col("c.delay").alias("delay"), F.col("c.delay_seconds").alias("delay_seconds"),
                       "readings", F.col("c.later").alias("later_than_delay"),
                       (F.col("c.later") / F.col("readings")).alias("share"))
+
+
+def catalog_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal keys registered more than once in the catalogue.
+
+    Such a key joins every registration, so each of its readings appears
+    once per registration in enriched results and alert windows.
+    """
+    cat = _catalog(spark, data_dir)
+    per_key = cat.groupBy("signalKey").agg(
+        F.count(F.lit(1)).alias("registrations"),
+        F.array_join(F.array_sort(F.collect_set(F.coalesce("line", F.lit("<null>")))), ",").alias("lines"))
+    return per_key.where(F.col("registrations") > 1)

@@ -12,6 +12,7 @@ PAIRS = {
     "quarantine_reasons_hourly": (sensors.quarantine_reasons_hourly, "quarantine_reason_hours"),
     "watermark_drop_share": (sensors.watermark_drop_share, "late_reading_shares"),
     "signal_key_discovery": (sensors.signal_key_discovery, "signal_keys_seen"),
+    "catalog_duplicates": (sensors.catalog_duplicates, "catalog_repeated_keys"),
     "signal_hourly_stats": (sensors.signal_hourly_stats, "signal_hour_stats"),
     "signal_latest_reading": (sensors.signal_latest_reading, "sensor_latest_per_signal"),
     "alert_episodes": (sensors.alert_episodes, "sensor_alert_episodes"),

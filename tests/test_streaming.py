@@ -174,3 +174,21 @@ def test_replay_keeps_rows_without_a_file_name(spark, scratch):
     seen = read_replay(spark, f"{scratch}/r", rows.schema)
     drain_to_parquet(seen, f"{scratch}/out", f"{scratch}/ck")
     assert sorted(r.n for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 4]
+
+
+def test_session_option_bounds_micro_batches(spark, scratch):
+    from streamlens.jobs.common import MAX_FILES_SETTING, stream
+
+    for i in range(3):
+        spark.createDataFrame([(i,)], "n INT").coalesce(1).write.mode("append").parquet(f"{scratch}/t/x.parquet")
+
+    def tag(batch, batch_id):
+        return batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    spark.conf.set(MAX_FILES_SETTING, "1")
+    try:
+        drain_with(stream(spark, f"{scratch}/t", "x"), sinks.batch_writer(f"{scratch}/out", tag), f"{scratch}/ck")
+    finally:
+        spark.conf.unset(MAX_FILES_SETTING)
+    rows = sinks.read_batches(spark, f"{scratch}/out").collect()
+    assert sorted(r.n for r in rows) == [0, 1, 2] and len({r.batch_id for r in rows}) == 3
