@@ -116,7 +116,8 @@ def late_follower_windows(spark: SparkSession, data_dir: str, work: str | None =
     """Per-minute follower means with landed files replayed in landing order.
 
     Files are regrouped into ``slices`` ordered slices, one micro-batch
-    each. A late line still counts while its window is open and is dropped
+    each (pass at least the number of landed files for one micro-batch per
+    file). A late line still counts while its window is open and is dropped
     once the one-minute watermark has passed the window. For each window the
     result gives the last emitted mean, the lines it counted, and the timed
     lines of that window that the stream dropped as too late.
