@@ -72,3 +72,21 @@ def _names(schema: StructType | str) -> set[str]:
     if isinstance(schema, str):
         return {part.strip().split()[0] for part in schema.split(",")}
     return set(schema.fieldNames())
+
+
+def emit_messages(df: DataFrame, work: str, topic: str, servers: str | None = None) -> DataFrame:
+    """Send a message frame (``value``, optional ``key``) to ``topic``.
+
+    With ``servers`` the stream publishes to the broker; otherwise it lands
+    the same frame in ``<work>/<topic>``, a folder shaped like the topic.
+    Either way the checkpoint keeps a restart from sending a batch twice.
+    Returns the landed messages (empty frame when published to a broker).
+    """
+    from streamlens.sources.topics import publish
+    from streamlens.streaming.runner import drain_to_parquet, wait
+
+    if servers:
+        wait(publish(df, servers, topic, f"{work}/checkpoint", available_now=True))
+        return df.sparkSession.createDataFrame([], df.schema)
+    drain_to_parquet(df, f"{work}/{topic}", f"{work}/checkpoint")
+    return read_sink(df.sparkSession, f"{work}/{topic}", df.schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.casting import utc_date
 from streamlens.functions.json import as_text, to_json_object
 from streamlens.functions.text import normalize_lower
-from streamlens.jobs.common import read_sink, stream, table, workspace
+from streamlens.jobs.common import emit_messages, read_sink, stream, table, workspace
 from streamlens.operators.joins import join_streams, join_within
 from streamlens.operators.ordered import keyed_lag, time_bucket
 from streamlens.operators.windows import windowed
@@ -276,27 +276,28 @@ def topic_archive(spark: SparkSession, data_dir: str, work: str | None = None, r
     return read_sink(spark, f"{ws}/archive", out.schema)
 
 
-def topic_relay(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def topic_relay(spark: SparkSession, data_dir: str, work: str | None = None,
+                servers: str | None = None) -> DataFrame:
     """Payloads of pattern-matched topics forwarded to the relay topic.
 
-    Only the payload travels; the outgoing frame is landed in a folder
-    shaped like the output topic (see `sources.topics.publish` for a broker).
+    Only the payload travels, to the broker at ``servers`` or, without one,
+    to a folder shaped like the output topic.
     """
     ws = workspace(spark, "topic_relay", work)
     records = select_topic_pattern(stream(spark, data_dir, "company_messages"), TOPIC_PATTERN)
-    out = records.select(as_text("value").alias("value"))
-    drain_to_parquet(out, f"{ws}/{RELAY_TOPIC}", f"{ws}/checkpoint")
-    return read_sink(spark, f"{ws}/{RELAY_TOPIC}", out.schema)
+    return emit_messages(records.select(as_text("value").alias("value")), ws, RELAY_TOPIC, servers)
 
 
-def company_topic_reshape(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+RESHAPE_TOPIC = "output"
+
+
+def company_topic_reshape(spark: SparkSession, data_dir: str, work: str | None = None,
+                          servers: str | None = None) -> DataFrame:
     """Company, employees and origin topic republished as a JSON payload."""
     ws = workspace(spark, "company_topic_reshape", work)
     records = select_topics(stream(spark, data_dir, "company_messages"), [COMPANY_TOPIC])
-    rows = C.company_rows(records)
-    out = rows.select(to_json_object("topic", "company", "employees").alias("value"))
-    drain_to_parquet(out, f"{ws}/output", f"{ws}/checkpoint")
-    return read_sink(spark, f"{ws}/output", out.schema)
+    out = C.company_rows(records).select(to_json_object("topic", "company", "employees").alias("value"))
+    return emit_messages(out, ws, RESHAPE_TOPIC, servers)
 
 
 def company_snapshot_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

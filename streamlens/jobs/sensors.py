@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.casting import epoch_seconds, utc_date, utc_hour
 from streamlens.functions.json import as_text, object_fields
-from streamlens.jobs.common import read_sink, stream, table, workspace
+from streamlens.jobs.common import emit_messages, read_sink, stream, table, workspace
 from streamlens.operators.ordered import keyed_ewma, keyed_lag, keyed_row_number, time_bucket
 from streamlens.operators.windows import windowed
 from streamlens.plans import sensors as S
@@ -324,18 +324,20 @@ def sensor_ingest_quarantine(spark: SparkSession, data_dir: str, work: str | Non
 
 # ---------------------------------------------------------------- republish and land
 
-def sensor_topic_enrichment(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+ENRICHED_TOPIC = "enriched_readings"
+
+
+def sensor_topic_enrichment(spark: SparkSession, data_dir: str, work: str | None = None,
+                            servers: str | None = None) -> DataFrame:
     """Readings with catalogue fields, as messages keyed by signal name.
 
-    The stream lands the outgoing messages (key, value) in a folder shaped
-    like the output topic; with a broker, `sources.topics.publish` sends the
-    same frame.
+    Messages (key, value) go to the broker at ``servers``, or without one to
+    a folder shaped like the output topic.
     """
     ws = workspace(spark, "sensor_topic_enrichment", work)
     readings = S.decode_with_raw_time(stream(spark, data_dir, "sensor_messages"))
     messages = S.enriched_messages(readings, _catalog(spark, data_dir))
-    drain_to_parquet(messages, f"{ws}/outbox", f"{ws}/checkpoint")
-    return read_sink(spark, f"{ws}/outbox", messages.schema)
+    return emit_messages(messages, ws, ENRICHED_TOPIC, servers)
 
 
 def sensor_message_landing(spark: SparkSession, data_dir: str, work: str | None = None, runs: int = 2) -> DataFrame:

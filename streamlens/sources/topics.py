@@ -46,17 +46,23 @@ def subscribe(spark: SparkSession, **kafka_kwargs) -> DataFrame:
     return spark.readStream.format("kafka").options(**kafka_options(**kafka_kwargs)).load()
 
 
-def publish(df: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Start a stream that publishes ``value`` (and ``key`` when present)."""
+def publish(df: DataFrame, servers: str, topic: str, checkpoint: str, available_now: bool = False):
+    """Start a stream that publishes ``value`` (and ``key`` when present).
+
+    The checkpoint records what was sent, so a restart does not republish
+    committed batches (delivery is at least once for a failed batch).
+    """
     cols = [c for c in ("key", "value") if c in df.columns]
-    return (
+    writer = (
         df.select(*cols)
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def select_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:

@@ -24,3 +24,12 @@ def test_cli_resolves_and_runs_a_job(spark, sf001, scratch):
         cli.resolve("vote_daily_winner")
     cli.main(["votes.vote_daily_winner", sf001, "--out", f"{scratch}/winners"])
     assert spark.read.parquet(f"{scratch}/winners").count() == votes.vote_daily_winner(spark, sf001).count()
+
+
+def test_publishing_jobs_hand_the_frame_to_the_broker_sink(spark, sf001, scratch):
+    from streamlens.jobs import companies
+
+    # With a broker address the job goes through Spark's Kafka sink; the
+    # connector is not on this classpath, so reaching it is what is checked.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        companies.topic_relay(spark, sf001, work=scratch, servers="localhost:1")
