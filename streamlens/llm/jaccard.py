@@ -213,3 +213,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     return placed.join(groups, placed["same"] == groups["node"], "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("doc").isNotNull(), F.coalesce("component", "same", "doc")).alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
+                 key: str = "doc_id") -> DataFrame:
+    """The documents, with all columns, without those linked to one of smaller key."""
+    later = similar_groups(docs, width, percent, text, key).where(F.col("component_id") != F.col(key)).select(
+        F.col(key).alias("_later")).distinct()
+    return docs.join(later, docs[key] == later["_later"], "left_anti")

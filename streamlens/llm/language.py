@@ -83,3 +83,15 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text",
         .otherwise(F.lit("und")).alias("lang_pred"),
         F.when(spoken, 1.0 / odds).otherwise(F.lit(0.0)).alias("score"),
         (~spoken | (entropy > bound)).alias("rejected"))
+
+
+def drop_unidentified(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id") -> DataFrame:
+    """The documents, with all columns, that are in a language of the corpus.
+
+    Texts are judged alike wherever they stand, so rejected ones are matched by
+    key and text; there are few of them.
+    """
+    judged = identify_languages(docs.withColumn("_judged", F.struct(F.col(key), F.xxhash64(text))), docs, text, label,
+                                "_judged")
+    bad = judged.where("rejected").select(F.col("_judged").alias("_bad")).distinct()
+    return docs.join(bad, F.struct(docs[key], F.xxhash64(docs[text])).eqNullSafe(bad["_bad"]), "left_anti")
