@@ -183,10 +183,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     same = named.groupBy(*content).agg(F.min("doc").alias("same"))
     sets = named.join(same, content).where("doc = same").drop("same").dropDuplicates(["doc", *content])
 
-    entries = sets.select("doc", "n", "sketch", F.posexplode("rare").alias("at", "shingle"))
-    lists = entries.groupBy("shingle").agg(
-        F.min(F.struct("n", "doc", "at", "sketch")).alias("head"), F.count("*").alias("sets")).where("sets > 1")
-    entries = entries.join(lists, "shingle").checkpoint()
+    # Most entries are alone on their list; only the others go on, with sketches.
+    entries = sets.select("doc", "n", F.posexplode("rare").alias("at", "shingle"))
+    lists = entries.groupBy("shingle").agg(F.min("doc").alias("head"), F.count("*").alias("sets")).where("sets > 1")
+    entries = entries.join(lists.select("shingle", "head"), "shingle").join(
+        sets.select("doc", "n", "sketch"), ["doc", "n"]).checkpoint()
     listed = entries.select("doc").distinct()
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,8 +198,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     whole = texts.join(listed, "doc", "left_semi").mapInPandas(contents, f"doc {kind}, own array<long>").checkpoint()
 
     pair = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    to_head = entries.alias("x").where("doc != head.doc").select("x.*").alias("x").where(
-        _may_be_similar("x", "x.head", percent)).select(*pair("x.doc", "x.head.doc")).distinct()
+    heads = entries.where("doc = head")
+    to_head = entries.where("doc != head").alias("x").join(heads.alias("y"), "shingle").where(
+        _may_be_similar("x", "y", percent)).select(*pair("x.doc", "y.doc")).distinct()
     links = _small_links(sets, percent).union(_confirmed(to_head, whole, percent)).checkpoint()
 
     groups = connected_components(links)
