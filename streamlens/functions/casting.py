@@ -39,7 +39,8 @@ def to_int_truncated(col: Column | str) -> Column:
     as decimal marks, words and out-of-range values give NULL.
     """
     t = strip_blanks(col)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("decimal(38,18)").try_cast("int")).cast("int")
+    whole = F.regexp_replace(t, r"\..*$", "")
+    return F.when(t.rlike(PLAIN_NUMBER), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int")))
 
 
 def is_int_convertible(col: Column | str) -> Column:

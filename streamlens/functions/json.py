@@ -23,6 +23,10 @@ STRICT_JSON = {
     "allowNumericLeadingZeros": "false",
 }
 
+# A field that holds a bare number; quoting it keeps its digits as written.
+NUMBER_FIELD = r'("(?:[^"\\]|\\.)*"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+NESTED = r"(?s)^\s*\{.*[{\[]"
+
 # Output options: leave NULL fields out of the object.
 JSON_OUT = {"ignoreNullFields": "true"}
 
@@ -41,18 +45,21 @@ def parse_object(text: Column | str, schema: StructType | str) -> Column:
     struct (so every field reads as NULL).
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, schema, STRICT_JSON)
+    return F.when(is_json_object(c), F.from_json(c, schema, STRICT_JSON))
 
 
 def object_fields(text: Column | str) -> Column:
     """Parse a JSON object whose field names are data, into map<string,string>.
 
-    Values keep their JSON text: strings unquoted, numbers as digits,
-    nested values as JSON, JSON null as NULL. Anything that is not a valid
-    JSON object gives NULL.
+    Values keep their JSON text: strings unquoted, numbers as written, nested
+    values as JSON, JSON null as NULL. Anything that is not exactly one valid
+    JSON object gives NULL, also an object with more text behind it.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, "map<string,string>", STRICT_JSON)
+    # The reader stops at an object's end; inside a list it has to read on.
+    flat = F.when(c.rlike(NESTED), c).otherwise(F.regexp_replace(c, NUMBER_FIELD, '$1"$2"'))
+    objects = F.from_json(F.concat(F.lit("["), flat, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def is_json_object(text: Column | str) -> Column:

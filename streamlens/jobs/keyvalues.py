@@ -56,7 +56,7 @@ def keyvalue_dedup_with_time(spark: SparkSession, data_dir: str, work: str | Non
     return _drain(dedup_with_time(rows, ["key"], "arrived_at", DEDUP_DELAY), ws)
 
 
-REPLAY_SLICES = 16
+REPLAY_SLICES = 2
 
 
 def keyvalue_dedup_within(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -64,14 +64,14 @@ def keyvalue_dedup_within(spark: SparkSession, data_dir: str, work: str | None =
     """Drop a key that reappears within 10 s of its first arrival, across batches.
 
     The landed files are replayed in landing order as ``slices`` micro-
-    batches, so repeats are caught across batches while the state for a key
-    is dropped once the watermark passes its first arrival plus the delay.
+    batches. Arrival times decide, so their number does not change the result;
+    a key's state goes once the watermark has passed its time.
     """
     ws = workspace(spark, "keyvalue_dedup_within", work)
     landed = table(spark, data_dir, "keyed_values")
     stage_replay(landed, "file_name", f"{ws}/replay", slices)
     rows = read_replay(spark, f"{ws}/replay", landed.schema).select(*KV_COLUMNS)
-    return _drain(dedup_within(rows, ["key"], "arrived_at", DEDUP_DELAY), ws)
+    return _drain(dedup_within(rows, "key", "arrived_at", 10), ws)
 
 
 def table_chain(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -22,11 +22,15 @@ def build_session(
     shuffle_partitions: int | None = None,
     rocksdb_state: bool = True,
     extra: dict[str, str] | None = None,
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     On a cluster pass no master and let the launcher decide; shuffle
-    partitions are left to the cluster default unless given.
+    partitions are left to the cluster default unless given. ``checkpoint_dir``
+    is the shared folder for state and written results; give it where the
+    cluster has not set ``spark.checkpoint.dir``, which a running session
+    cannot change.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -43,6 +47,8 @@ def build_session(
         conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -1,15 +1,13 @@
 """Read stored tables as batch or as stream input.
 
 A table is a Parquet file or folder named ``<name>.parquet`` inside a data
-folder. A file source stream cannot point at a single file, so streams read
-the folder and pick the table with a glob filter; the schema is taken once
-from the batch reader so that the stream never has to infer it.
+folder. A stream cannot point at a single file, but it can at a pattern, so
+streams name the table by one that fits it alone, on any file system; the
+schema is taken once from the batch reader.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,18 +32,10 @@ def read_table_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream every file of a table, then any file that lands later."""
-    path = table_path(data_dir, name)
     reader = spark.readStream.schema(table_schema(spark, data_dir, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_local_dir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-
-
-def _is_local_dir(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.isdir(local)
+    return reader.parquet(f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
 
 
 def tail_catalog_table(spark: SparkSession, name: str) -> DataFrame:

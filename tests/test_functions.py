@@ -136,3 +136,32 @@ def test_type_counts_land_as_one_json_file(spark, sf001, scratch):
     parts = [f for f in os.listdir(folder) if f.startswith("part-")]
     assert len(parts) == 1 and parts[0].endswith(".json")
     assert counts.agg({"count": "sum"}).first()[0] == spark.read.parquet(f"{sf001}/aircraft_rows.parquet").count()
+
+
+def test_payloads_hold_exactly_one_object_and_keep_their_digits(spark):
+    from streamlens.functions.casting import to_int_truncated
+    from streamlens.functions.json import object_fields
+    # Made-up payloads, some of them deliberately broken.
+    cases = {
+        '{"a":0.0004}': "0.0004", '{"a":12345678.5}': "12345678.5", '{"a": 1.50 }': "1.50", '{"a":"1"}': "1",
+        '{"a":"1"} // c': None, '{"a":"1"} xyz': None, '{"a":"1"}{"b":"2"}': None, '{"a":"1"},{"a":"2"}': None,
+        "": None, "[]": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    got = {r.text: r.a for r in rows.select("text", object_fields("text")["a"].alias("a")).collect()}
+    assert got == cases
+    numbers = {"0.9999999999999999999": 0, "-0.5": 0, "134.6": 134, ".5": 0, "x": None}
+    rows = spark.createDataFrame([(text,) for text in numbers], "text string")
+    assert {r.text: r.n for r in rows.select("text", to_int_truncated("text").alias("n")).collect()} == numbers
+
+
+def test_table_streams_read_folders_and_single_files(spark, scratch):
+    from streamlens.sources.tables import read_table_stream
+    rows = spark.range(100).repartition(4)
+    rows.write.parquet(f"{scratch}/many.parquet")
+    rows.write.parquet(f"{scratch}/other.parquet")
+    stream = read_table_stream(spark, scratch, "many")
+    query = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{scratch}/ck").format(
+        "parquet").option("path", f"{scratch}/out").start()
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 100

@@ -37,7 +37,13 @@ def test_dedup_within_keeps_real_rows_and_every_key(spark, sf001):
     got = keyvalues.keyvalue_dedup_within(spark, sf001)
     assert got.exceptAll(table.select("key", "value", "arrived_at", "file_name")).count() == 0
     assert got.select("key").distinct().count() == table.select("key").distinct().count()
-    assert table.select("key").distinct().count() <= got.count() < table.count()
+    last = {}
+    expected = 0
+    for row in sorted(table.collect(), key=lambda r: r.arrived_at):
+        if row.key not in last or (row.arrived_at - last[row.key]).total_seconds() > 10:
+            last[row.key] = row.arrived_at
+            expected += 1
+    assert got.count() == expected
 
 
 def test_batch_tagging_tags_every_row_once(spark, odd):
