@@ -24,7 +24,7 @@ STRICT_JSON = {
 }
 
 # A field that holds a bare number; quoting it keeps its digits as written.
-NUMBER_FIELD = r'("(?:[^"\\]|\\.)*"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+NUMBER_FIELD = r'("[^"\\]*+"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 NESTED = r"(?s)^\s*\{.*[{\[]"
 
 # Output options: leave NULL fields out of the object.
