@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.jobs.common import materialize
 from streamlens.llm.components import connected_components
 
 #: Slots that count shingles to tell common from rare ones. Any order of the
@@ -151,14 +152,33 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     )
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
-    first = contents.select(F.col("doc").alias("a"), F.col("own").alias("own_a"))
-    second = contents.select(F.col("doc").alias("b"), F.col("own").alias("own_b"))
-    common = F.size(F.array_intersect("own_a", "own_b"))
-    return pairs.join(first, "a").join(second, "b").select(
-        "a", "b", common.alias("common"), (F.size("own_a") + F.size("own_b")).alias("both")).where(
-        100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b")
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar.
+
+    Only texts that are in a pair are moved, as text, which is smaller than its
+    shingles. The list of them is stored first, so that Spark knows its size
+    and broadcasts a short one.
+    """
+    pairs = materialize(pairs, "similar-pairs")
+    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "paired-documents")
+    held = materialize(texts.join(paired, "doc", "left_semi"), "paired-texts")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        text, second = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            similar = []
+            for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
+                if text_b != text:  # pairs arrive sorted by their second text
+                    text, second = text_b, shingle_set(text_b, width)
+                first = shingle_set(text_a, width)
+                common = len(np.intersect1d(first, second, assume_unique=True))
+                similar.append(100 * common >= percent * (len(first) + len(second) - common))
+            yield batch.loc[np.array(similar, bool), ["a", "b"]]
+
+    kind = texts.schema["doc"].dataType.simpleString()
+    return pairs.join(held.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a").join(
+        held.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").select(
+        "a", "b", "text_a", "text_b").mapInPandas(compare, f"a {kind}, b {kind}")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
@@ -188,20 +208,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     lists = entries.groupBy("shingle").agg(F.min("doc").alias("head"), F.count("*").alias("sets")).where("sets > 1")
     entries = entries.join(lists.select("shingle", "head"), "shingle").join(
         sets.select("doc", "n", "sketch"), ["doc", "n"]).checkpoint()
-    listed = entries.select("doc").distinct()
-
-    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["doc"]].assign(own=[shingle_set(t, width).view(np.int64) for t in batch["text"]])
-
-    kind = texts.schema["doc"].dataType.simpleString()
-    whole = texts.join(listed, "doc", "left_semi").mapInPandas(contents, f"doc {kind}, own array<long>").checkpoint()
 
     pair = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     heads = entries.where("doc = head")
     to_head = entries.where("doc != head").alias("x").join(heads.alias("y"), "shingle").where(
         _may_be_similar("x", "y", percent)).select(*pair("x.doc", "y.doc")).distinct()
-    links = _small_links(sets, percent).union(_confirmed(to_head, whole, percent)).checkpoint()
+    links = _small_links(sets, percent).union(_confirmed(to_head, texts, width, percent)).checkpoint()
 
     groups = connected_components(links)
     grouped = entries.join(groups, entries["doc"] == groups["node"], "left").select(
@@ -209,7 +221,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     across = grouped.alias("x").join(grouped.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (
         F.col("x.doc") > F.col("y.doc")) & (F.col("x.component") != F.col("y.component")) & _may_be_similar(
         "x", "y", percent)).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
-    groups = connected_components(links.union(_confirmed(across, whole, percent)))
+    groups = connected_components(links.union(_confirmed(across, texts, width, percent)))
 
     placed = signed.join(same, content, "left").select("doc", "n", F.when(F.col("n") > 0, F.col("same")).alias("same"))
     return placed.join(groups, placed["same"] == groups["node"], "left").select(
