@@ -253,16 +253,23 @@ def company_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.company_rows(records).drop("topic")
 
 
-def multi_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three named topics merged, each record keeping its topic."""
-    records = select_topics(_company_records(spark, data_dir), ["topic_x1", "topic_x2", "topic_x3"])
-    return records.select("topic", as_text("value").alias("value"))
+def _landed_payloads(records: DataFrame, ws: str) -> DataFrame:
+    """Topic and payload text of a record stream, drained to ``ws`` and read back."""
+    out = records.select("topic", as_text("value").alias("value"))
+    drain_to_parquet(out, f"{ws}/records", f"{ws}/checkpoint")
+    return read_sink(records.sparkSession, f"{ws}/records", out.schema)
 
 
-def pattern_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic whose whole name matches the pattern, merged."""
-    records = select_topic_pattern(_company_records(spark, data_dir), TOPIC_PATTERN)
-    return records.select("topic", as_text("value").alias("value"))
+def multi_topic_read(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Three named topics merged into one stream, each record keeping its topic."""
+    records = select_topics(stream(spark, data_dir, "company_messages"), ["topic_x1", "topic_x2", "topic_x3"])
+    return _landed_payloads(records, workspace(spark, "multi_topic_read", work))
+
+
+def pattern_topic_read(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Every topic whose whole name matches the pattern, merged into one stream."""
+    records = select_topic_pattern(stream(spark, data_dir, "company_messages"), TOPIC_PATTERN)
+    return _landed_payloads(records, workspace(spark, "pattern_topic_read", work))
 
 
 def topic_archive(spark: SparkSession, data_dir: str, work: str | None = None, runs: int = 2) -> DataFrame:

@@ -13,6 +13,7 @@ from streamlens.functions.text import is_blank, normalize_upper
 from streamlens.jobs.common import read_sink, stream, table, workspace
 from streamlens.operators.joins import enrich
 from streamlens.operators.windows import windowed
+from streamlens.sources.files import read_json_stream
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import default_state_partitions, drain_with
 
@@ -46,12 +47,21 @@ def _leaderboard_writer(path: str):
 
 
 def vote_leaderboard(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """`leaderboard` over the stored vote table."""
+    return leaderboard(stream(spark, data_dir, "vote_rows"), workspace(spark, "vote_leaderboard", work))
+
+
+def json_leaderboard(spark: SparkSession, json_path: str, work: str) -> DataFrame:
+    """`leaderboard` over vote rows landed as JSON-lines files."""
+    return leaderboard(read_json_stream(spark, json_path, VOTE_SCHEMA), work)
+
+
+def leaderboard(votes: DataFrame, work: str) -> DataFrame:
     """Running daily totals per party, re-sorted and replaced on every trigger."""
-    ws = workspace(spark, "vote_leaderboard", work)
-    totals = daily_totals(stream(spark, data_dir, "vote_rows"))
-    drain_with(totals, _leaderboard_writer(f"{ws}/board"), f"{ws}/checkpoint", "complete",
+    spark = votes.sparkSession
+    drain_with(daily_totals(votes), _leaderboard_writer(f"{work}/board"), f"{work}/checkpoint", "complete",
                state_partitions=default_state_partitions(spark))
-    board = sinks.read_latest_batch(spark, f"{ws}/board")
+    board = sinks.read_latest_batch(spark, f"{work}/board")
     return board.select("window_start", "window_end", "political_party", "total_votes").orderBy(*leaderboard_order())
 
 

@@ -12,21 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is shipped whole to every task: about 10 MB at
-# ~100 bytes per row, in line with Spark's own default broadcast threshold.
+# Largest lookup that is shipped whole to every task, in rows and in bytes as
+# JSON text, which repeats the field names and so is an upper estimate.
 BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = True) -> DataFrame:
-    """Hint a broadcast of a batch lookup when its row count allows.
+    """Hint a broadcast of a batch lookup when its rows and bytes allow.
 
     With ``cache`` the lookup is read once and kept, so every micro-batch of
     a stream joins the same snapshot. Lookups built inside a micro-batch
     handler pass ``cache=False`` so that nothing stays cached per batch.
     """
     frame = lookup.cache() if cache else lookup
-    rows = frame.count()
-    return F.broadcast(frame) if rows <= max_rows else frame
+    text_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = frame.agg(F.count(F.lit(1)), F.coalesce(text_bytes, F.lit(0))).first()
+    return F.broadcast(frame) if rows <= max_rows and size <= BROADCAST_MAX_BYTES else frame
 
 
 def enrich(stream: DataFrame, lookup: DataFrame, on: Column | str | Sequence[str],

@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.streaming.sinks import newest_part
+
 VERSION_COL = "version"
 
 
@@ -60,7 +62,5 @@ def merger(table: str, keys: Sequence[str], order: Sequence[str],
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest snapshot of a merged table."""
-    versions = spark.read.option("basePath", table).parquet(table)
-    newest = versions.agg(F.max(VERSION_COL)).first()[0]
-    return spark.read.parquet(snapshot_path(table, newest))
+    """The newest snapshot of a merged table, which may be empty."""
+    return spark.read.parquet(snapshot_path(table, newest_part(spark, table, VERSION_COL)))

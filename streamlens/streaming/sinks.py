@@ -41,10 +41,18 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
+def newest_part(spark: SparkSession, path: str, column: str) -> int | None:
+    """Greatest ``column=<number>`` folder under ``path``, also if it holds no rows.
+
+    Lists the files and reads none of them.
+    """
+    files = spark.read.format("binaryFile").option("basePath", path).option("pathGlobFilter", "part-*").load(path)
+    return files.agg(F.max(column)).first()[0]
+
+
 def latest_batch_id(spark: SparkSession, path: str) -> int | None:
-    """Id of the newest batch written under ``path`` (one scalar to the driver)."""
-    row = read_batches(spark, path).agg(F.max(BATCH_COL).alias("m")).first()
-    return None if row is None else row["m"]
+    """Id of the newest batch written under ``path``, empty ones included."""
+    return newest_part(spark, path, BATCH_COL)
 
 
 def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:

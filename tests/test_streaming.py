@@ -125,6 +125,16 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     assert once == again == [("s1", 5, _at("00:10")), ("s2", 8, _at("00:00")), ("s3", 1, _at("00:01"))]
 
 
+def test_results_that_become_empty_read_as_empty(spark, scratch):
+    rows = spark.createDataFrame([("s1", 5)], "k STRING, r INT")
+    merge.merge_batch(rows.limit(0), 0, f"{scratch}/table", ["k"], ["r"])
+    assert merge.read_current(spark, f"{scratch}/table").count() == 0
+    for batch_id, batch in enumerate([rows, rows.where("r > 9")]):
+        sinks.write_batch(batch, batch_id, f"{scratch}/result")
+    latest = sinks.read_latest_batch(spark, f"{scratch}/result")
+    assert latest.columns == ["k", "r"] and latest.count() == 0
+
+
 def test_alert_stream_resumes_without_repeating_windows(spark, scratch):
     from streamlens.plans import sensors as S
     from tests.records import frame, record
