@@ -42,11 +42,15 @@ def stage_replay(rows: DataFrame, file_col: str, path: str, slices: int) -> int:
     """Write ``rows`` as ordered slice folders under ``path``; return the count.
 
     Rows are first written once, partitioned by slice; each slice is then
-    copied to its own folder, slice by slice.
+    copied to its own folder, slice by slice. Without rows there is one empty
+    folder, so that a stream still starts.
     """
     spark = rows.sparkSession
     staged = f"{path}/_by_slice"
     sliced, count = slice_files(rows, file_col, slices)
+    if rows.isEmpty():
+        rows.write.mode("errorifexists").parquet(f"{path}/slices/slice-000000")
+        return 0
     sliced.write.mode("errorifexists").partitionBy(SLICE_COL).parquet(staged)
     for k in range(count):
         part = spark.read.parquet(f"{staged}/{SLICE_COL}={k}")
