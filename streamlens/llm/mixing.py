@@ -7,13 +7,14 @@ hold; a document is then drawn with the probability of its cell.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from zlib import crc32
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.columns import let, space_words
-
 SWEEPS = 6
 #: Cells (under 200 bytes each) that are sent to every executor at most; with
 #: more of them documents and cells meet in a shuffle.
@@ -22,16 +23,27 @@ BROADCAST_CELLS = 100_000
 SCALES = [2.0 ** (i / 4) for i in range(-80, 81)]
 
 
-def text_topic(text, topics: int = 8):
-    """A topic from word choice: the hash class that most of the long words share.
+def text_measures(topics: int = 8):
+    """A column function from texts to ``tokens``, their words, and ``topic``.
 
-    Long words carry the subject; their first letters stand for word families.
+    The topic comes from word choice: long words carry the subject, and their
+    first bytes stand for word families. Families are dealt into classes, and
+    the class with most of the long words is the topic; -1 without long words.
     """
-    classes = F.transform(F.filter(space_words(text), lambda w: F.length(w) >= 8),
-                          lambda w: F.pmod(F.xxhash64(F.lower(F.substring(w, 1, 3))), F.lit(topics)).cast("int"))
-    sizes = lambda own: F.transform(F.sequence(F.lit(0), F.lit(topics - 1)), lambda t: F.struct(
-        F.size(F.filter(own, lambda c: c == t)).alias("n"), t.alias("topic")))
-    return let(classes, lambda own: F.when(F.size(own) > 0, F.array_max(sizes(own))["topic"]).otherwise(F.lit(-1)))
+
+    @F.pandas_udf("tokens double, topic int")
+    def measures(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            words = (text or "").encode("utf-8", "surrogatepass").split()
+            classes = [0] * topics
+            for family, n in Counter([word[:3] for word in words if len(word) >= 8]).items():
+                classes[crc32(family.lower()) % topics] += n
+            most = max(classes)
+            rows.append((float(max(1, len(words))), classes.index(most) if most else -1))
+        return pd.DataFrame(rows, columns=["tokens", "topic"])
+
+    return measures
 
 
 def tempered_targets(cells: DataFrame, by: str, power: float) -> DataFrame:
@@ -48,17 +60,16 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = SWEEP
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     raked = cells.withColumn("weight", F.lit(1.0))
+    for by, target in targets.items():
+        goals = target.select(F.col(by).alias("_by"), (
+            F.col("target") / F.sum("target").over(Window.partitionBy()) * total).alias(f"_goal_{by}"))
+        raked = raked.join(goals, raked[by].eqNullSafe(goals["_by"]), "left").drop("_by")
     for _ in range(sweeps):
-        for by, target in targets.items():
-            goal = target.agg(F.sum("target")).first()[0] or 1.0
-            now = raked.groupBy(by).agg(F.sum(F.col("tokens") * F.col("weight")).alias("_now"))
-            factor = now.join(target, now[by].eqNullSafe(target[by])).select(
-                now[by].alias("_by"), F.when(F.col("_now") > 0, F.col("target") * total / goal / F.col("_now"))
-                .otherwise(0.0).alias("_factor"))
-            raked = raked.join(factor, raked[by].eqNullSafe(factor["_by"]), "left").select(
-                *cells.columns, (F.col("weight") * F.coalesce("_factor", F.lit(0.0))).alias("weight"))
-        raked = raked.checkpoint()
-    return raked
+        for by in targets:
+            raked = raked.withColumn("_now", F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(by)))
+            raked = raked.withColumn("weight", F.when(F.col("_now") > 0, F.coalesce(
+                F.col("weight") * F.col(f"_goal_{by}") / F.col("_now"), F.lit(0.0))).otherwise(0.0))
+    return raked.select(*cells.columns, "weight").checkpoint()
 
 
 def mix(docs: DataFrame, marginals: Sequence[str], keep: float = 0.5, power: float = 0.7, text: str = "text",
@@ -73,11 +84,11 @@ def mix(docs: DataFrame, marginals: Sequence[str], keep: float = 0.5, power: flo
     depends on key, text and seed only, so repeated rows go or stay together.
     """
     own = docs.drop("sampling_probability")
-    values = [(text_topic(F.col(text)) if by == "topic" and by not in own.columns else F.col(by)).cast("string")
+    placed = own.withColumn("_measures", text_measures()(F.col(text)))
+    values = [(F.col("_measures.topic") if by == "topic" and by not in own.columns else F.col(by)).cast("string")
               .alias(f"_by_{i}") for i, by in enumerate(marginals)]
     names = [f"_by_{i}" for i in range(len(marginals))]
-    tokens = F.greatest(F.size(space_words(F.col(text))), F.lit(1)).cast("double")
-    cells = own.select(*values, tokens.alias("tokens")).groupBy(*names).agg(F.sum("tokens").alias("tokens")).checkpoint()
+    cells = placed.select(*values, "_measures.tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).checkpoint()
     raked = rake(cells, {by: tempered_targets(cells, by, power) for by in names})
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     drawn = raked.agg(*[F.sum(F.least(F.lit(1.0), F.col("weight") * s) * F.col("tokens")).alias(f"s{i}")
@@ -87,7 +98,7 @@ def mix(docs: DataFrame, marginals: Sequence[str], keep: float = 0.5, power: flo
                           F.least(F.lit(1.0), F.col("weight") * scale).alias("sampling_probability"))
     if cells.count() <= BROADCAST_CELLS:
         chance = F.broadcast(chance)
-    placed = own.select("*", *values)
+    placed = placed.select(*own.columns, *values)
     same = F.lit(True)
     for name in names:
         same = same & placed[name].eqNullSafe(chance[f"{name}_cell"])
