@@ -1,9 +1,9 @@
-"""Line dedup by content-defined chunks of lines.
+"""Line dedup by a rolling hash over lines.
 
-A rolling hash over the hashes of consecutive lines has local minima; a chunk
-ends at each of them. The boundaries depend on nearby lines alone, so a passage
-is cut alike wherever it stands in a document. Chunks of two or more lines that
-occur again anywhere are removed, all but the first occurrence, once their text
+The hash rolls over each two neighbouring lines that hold text, with the blank
+lines between them. Where it recurs, a passage recurs: a chunk begins and ends
+with such a stretch, wherever it stands in a document and whatever surrounds
+it. All lines of a chunk go that an earlier place already has, once their text
 has been compared with it.
 """
 
@@ -14,62 +14,67 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.columns import let
 
-CHUNKS = "array<struct<nr:int,hash:bigint,lines:int,text:string>>"
 
+def _between(lines: Column, begin: Column, end: Column) -> Column:
+    """The text from line ``begin`` to line ``end``, both included."""
+    return F.array_join(F.slice(lines, begin + 1, end - begin + 1), "\n")
 
-def _chunks(text: Column) -> Column:
-    """A text's chunks in order, each with its hash, line count and text."""
 
-    def cut(lines: Column, rolled: Column) -> Column:
-        count = F.size(lines)
-        low = lambda r, i: (i > 0) & (i < count - 2) & (r < F.get(rolled, i - 1)) & (r <= F.get(rolled, i + 1))
-        last = F.transform(F.filter(F.transform(rolled, lambda r, i: F.when(low(r, i), i)), lambda i: i.isNotNull()),
-                           lambda i: i + 1)
-        ends = F.concat(last, F.array(count))
-        return let(ends, lambda e: F.transform(e, lambda end, nr: let(
-            F.coalesce(F.get(e, nr - 1), F.lit(0)), lambda begin: let(
-                F.array_join(F.slice(lines, begin + 1, end - begin), "\n"), lambda chunk: F.struct(
-                    nr.alias("nr"), F.xxhash64(chunk).alias("hash"), (end - begin).alias("lines"),
-                    chunk.alias("text"))))))
+def _pairs(text: Column) -> Column:
+    """Neighbouring lines of a text that are not blank: their numbers and hash."""
 
+    def roll(lines: Column, filled: Column) -> Column:
+        return F.transform(F.slice(filled, 2, F.greatest(F.size(filled) - 1, F.lit(0))), lambda end, i: let(
+            F.get(filled, i), lambda begin: F.struct(
+                begin.alias("begin"), end.alias("end"), F.xxhash64(_between(lines, begin, end)).alias("hash"))))
+
+    return let(F.split(text, "\n"), lambda lines: let(
+        F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull()),
+        lambda filled: roll(lines, filled)))
+
+
+def _without(text: Column, cuts: Column) -> Column:
+    """What is left of a text without the lines of ``cuts``, and how many went."""
+    cut = F.flatten(F.transform(cuts, lambda c: F.sequence(c["begin"], c["end"])))
     return let(F.split(text, "\n"), lambda lines: let(
-        F.transform(lines, lambda line, i: F.xxhash64(F.coalesce(F.get(lines, i - 1), F.lit("")), line)),
-        lambda rolled: cut(lines, rolled)))
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut), lambda kept: F.struct(
+            F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n").alias("text"),
+            (F.size(lines) - F.size(kept)).cast("long").alias("lines"))))
 
 
 def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents with repeated multi-line chunks cut from their text.
+    """The documents without the runs of lines that stand at an earlier place.
 
-    All columns stay, and ``removed_lines`` is added (a column of that name is
-    replaced). The first occurrence, by key, text hash and place, keeps its
-    text. A document of which nothing is left has an empty text. NULL and empty
-    texts stay as they are. Rows that repeat in key and text count as one
-    document and are cut alike.
+    A run has two lines or more that are not blank; places are ordered by key,
+    text hash and line. The first occurrence of every line stays. All columns
+    stay, and ``removed_lines`` is added (a column of that name is replaced). A
+    document of which nothing is left has an empty text. NULL and empty texts
+    stay as they are. Rows that repeat in key and text count as one document
+    and are cut alike.
     """
     own = docs.drop("removed_lines")
-    narrow = own.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"))
-    place = F.struct("doc", "text_hash", "nr")
-    chunks = narrow.where(F.length("body") > 0).select(
-        "doc", "text_hash", F.inline(_chunks(F.col("body")).cast(CHUNKS))).where(
-        (F.col("lines") > 1) & (F.length("text") > F.col("lines")))
+    narrow = own.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body")).where(
+        F.length("body") > 0)
+    place = F.struct("doc", "text_hash", "begin")
+    pairs = narrow.select("doc", "text_hash", F.inline(_pairs(F.col("body"))))
     repeated = (
-        chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last")
+        pairs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where("first != last").select("hash", "first")
     )
-    # Only repeated chunks go on with their text; each is compared with its first occurrence.
-    found = chunks.join(repeated.select("hash", "first"), "hash").checkpoint()
-    firsts = found.where(place == F.col("first")).select("hash", F.col("text").alias("first_text")).dropDuplicates(
-        ["hash"])
-    copies = found.join(firsts, "hash").where((place != F.col("first")) & (F.col("text") == F.col("first_text")))
+    marks = pairs.join(repeated, "hash").groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash")).agg(
+        F.collect_set(F.struct("begin", "end", "hash", (place == F.col("first")).alias("is_first"))).alias("marks"))
+    # Only repeated lines go on with their text; each pair is compared with its first occurrence.
+    marked = narrow.join(marks, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_text_hash")))
+    found = marked.select("doc", "text_hash", F.inline(let(F.split("body", "\n"), lambda lines: F.transform(
+        "marks", lambda m: F.struct(m["begin"].alias("begin"), m["end"].alias("end"), m["hash"].alias("hash"),
+                                    m["is_first"].alias("is_first"),
+                                    _between(lines, m["begin"], m["end"]).alias("lines")))))).checkpoint()
+    firsts = found.where("is_first").select("hash", F.col("lines").alias("first_lines")).dropDuplicates(["hash"])
+    copies = found.where("not is_first").join(firsts, "hash").where("lines = first_lines")
     cuts = copies.groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash")).agg(
-        F.collect_set("nr").alias("_cuts"))
-    left = lambda body: let(_chunks(body), lambda parts: F.struct(
-        F.array_join(F.transform(F.filter(parts, lambda c: ~F.array_contains("_cuts", c["nr"])), lambda c: c["text"]),
-                     "\n").alias("text"),
-        F.aggregate(F.filter(parts, lambda c: F.array_contains("_cuts", c["nr"])), F.lit(0),
-                    lambda n, c: n + c["lines"]).cast("long").alias("lines")))
+        F.collect_set(F.struct("begin", "end")).alias("_cuts"))
     joined = own.join(cuts, own[key].eqNullSafe(cuts["_doc"]) & (F.xxhash64(own[text]) == cuts["_text_hash"]), "left")
-    cut = joined.withColumn("_left", F.when(F.col("_cuts").isNotNull(), left(own[text])))
+    cut = joined.withColumn("_left", F.when(F.col("_cuts").isNotNull(), _without(own[text], F.col("_cuts"))))
     return cut.select(
         *[F.coalesce("_left.text", own[c]).alias(c) if c == text else own[c] for c in own.columns],
         F.coalesce("_left.lines", F.lit(0).cast("long")).alias("removed_lines"))
