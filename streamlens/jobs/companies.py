@@ -9,7 +9,7 @@ re-emitted result).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.casting import utc_date
@@ -20,7 +20,6 @@ from streamlens.operators.joins import join_streams, join_within
 from streamlens.operators.ordered import keyed_lag, time_bucket
 from streamlens.operators.windows import windowed
 from streamlens.plans import companies as C
-from streamlens.sources.replay import read_replay, stage_replay
 from streamlens.sources.topics import select_topic_pattern, select_topics
 from streamlens.streaming import merge, sinks
 from streamlens.streaming.runner import (
@@ -108,37 +107,29 @@ def company_window_avg(spark: SparkSession, data_dir: str, work: str | None = No
     return read_sink(spark, f"{ws}/means", means.schema)
 
 
-REPLAY_SLICES = 16
+def late_follower_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute follower means as if landed files were taken one by one.
 
-
-def late_follower_windows(spark: SparkSession, data_dir: str, work: str | None = None,
-                          slices: int = REPLAY_SLICES) -> DataFrame:
-    """Per-minute follower means with landed files replayed in landing order.
-
-    Files are regrouped into ``slices`` ordered slices, one micro-batch
-    each (pass at least the number of landed files for one micro-batch per
-    file). A late line still counts while its window is open and is dropped
-    once the one-minute watermark has passed the window. For each window the
-    result gives the last emitted mean, the lines it counted, and the timed
-    lines of that window that the stream dropped as too late.
+    Files count in order of arrival time and name. A file's watermark is one
+    minute before the latest time in all files before it. A late line still
+    counts while its window is open and is dropped once the watermark has
+    reached the window's end; lines of one file never make each other late. For
+    each window the result gives the mean and number of the lines it counted,
+    and the lines dropped as too late.
     """
-    ws = workspace(spark, "late_follower_windows", work)
     lines = table(spark, data_dir, "follower_lines")
-    stage_replay(lines, "file_name", f"{ws}/replay", slices)
-    rows = C.follower_rows(read_replay(spark, f"{ws}/replay", lines.schema)).where(F.col("ts").isNotNull())
-    means = windowed(rows, "ts", FOLLOW_WINDOW,
-                     [F.avg("followers").alias("avg_followers"), F.count(F.lit(1)).alias("counted_lines")],
-                     watermark=FOLLOW_DELAY)
-    drain_with(means, sinks.batch_writer(f"{ws}/updates"), f"{ws}/checkpoint", "update",
-               state_partitions=default_state_partitions(spark))
-    emitted = sinks.read_latest_rows(spark, f"{ws}/updates", ["window_start"])
-    landed = windowed(C.follower_rows(lines).where(F.col("ts").isNotNull()), "ts", FOLLOW_WINDOW,
-                      [F.count(F.lit(1)).alias("timed_lines")])
-    out = landed.join(emitted.drop("window_end"), "window_start", "left")
-    return out.select(
-        "window_start", "window_end", "avg_followers",
-        F.coalesce("counted_lines", F.lit(0)).alias("counted_lines"),
-        (F.col("timed_lines") - F.coalesce("counted_lines", F.lit(0))).alias("dropped_lines"))
+    rows = C.follower_rows(lines, keep=("file_name", "arrival_ts")).where(F.col("ts").isNotNull())
+    # One row per file is ordered, never the lines.
+    files = rows.groupBy("file_name").agg(F.min("arrival_ts").alias("arrival_ts"), F.max("ts").alias("latest"))
+    earlier = Window.orderBy("arrival_ts", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    marks = files.select(F.col("file_name").alias("_file"),
+                         (F.max("latest").over(earlier) - F.expr(f"INTERVAL {FOLLOW_DELAY}")).alias("watermark"))
+    timed = rows.join(marks, F.col("file_name").eqNullSafe(F.col("_file"))).withColumn(
+        "open", F.col("watermark").isNull() | (F.window("ts", FOLLOW_WINDOW)["end"] > F.col("watermark")))
+    return windowed(timed, "ts", FOLLOW_WINDOW, [
+        F.avg(F.when(F.col("open"), F.col("followers"))).alias("avg_followers"),
+        F.count(F.when(F.col("open"), 1)).alias("counted_lines"),
+        F.count(F.when(~F.col("open"), 1)).alias("dropped_lines")])
 
 
 # ---------------------------------------------------------------- joins

@@ -1,6 +1,7 @@
 """Jobs whose output is partly open (which duplicate survives, batch ids,
 JSON spacing): checked against what the definition does fix."""
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -118,6 +119,29 @@ def test_late_follower_windows_account_for_every_timed_line(spark, sf001):
     assert merged["counted_lines"].sum() > 0 and (merged["dropped_lines"] >= 0).all()
 
 
+def test_late_follower_windows_take_each_file_on_its_own(spark, scratch):
+    # Lines made up for this test: names run against arrival, and many lines come late.
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    files = [(f"f{99 - i:02d}", start + dt.timedelta(minutes=i // 2),
+              [(start + dt.timedelta(seconds=60 * i - 47 * (i * k % 5)), 10 * i + k) for k in range(4)])
+             for i in range(40)]
+    rows = [(json.dumps({"event": "follow", "company": "c", "followers": n, "timestamp": f"{ts:%Y-%m-%d %H:%M:%S}"}),
+             name, arrival) for name, arrival, lines in files for ts, n in lines]
+    spark.createDataFrame(rows, "value STRING, file_name STRING, arrival_ts TIMESTAMP").write.parquet(
+        f"{scratch}/follower_lines.parquet")
+    minute, latest, expected = dt.timedelta(minutes=1), None, {}
+    for _, _, lines in sorted(files, key=lambda f: (f[1], f[0])):
+        for ts, n in lines:
+            begin = ts.replace(second=0)
+            late = latest is not None and begin + minute <= latest - minute
+            expected.setdefault(begin.timestamp(), ([], []))[late].append(n)
+        latest = max([ts for ts, _ in lines] + ([latest] if latest else []))
+    got = companies.late_follower_windows(spark, scratch).withColumn("at", F.unix_timestamp("window_start")).collect()
+    assert {r.at: (r.avg_followers, r.counted_lines, r.dropped_lines) for r in got} == {
+        at: (sum(on) / len(on) if on else None, len(on), len(late)) for at, (on, late) in expected.items()}
+    assert sum(r.dropped_lines for r in got) > 10
+
+
 def test_leaderboard_is_ordered(spark, sf001):
     rows = votes.vote_leaderboard(spark, sf001).collect()
     keys = [(-(r.total_votes if r.total_votes is not None else -10**18),
