@@ -38,12 +38,14 @@ CLASSES = (
     CharClass(r"[A-Za-z0-9+/_=-]{24,}", r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", 24, 3.9),
 )
 
-#: Strings that look random but are known to be harmless: identifiers in
-#: 8-4-4-4-12 form, documentation samples and runs of one character.
+#: Parts of a candidate that are known to be harmless: identifiers in
+#: 8-4-4-4-12 form, a cloud provider's documentation sample, placeholder words
+#: and runs of one character.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
     r"(?i)example|placeholder|changeme",
-    r"(.)\1{7}",
+    r"(.)\1{7,}",
 )
 
 SPAN = "array<struct<start:int,end:int>>"
@@ -94,10 +96,10 @@ def window_entropy(string: Column, window: int) -> Column:
 
 def _dense_spans(text: Column, kind: CharClass, allowed: tuple[str, ...]) -> Column:
     def secret(candidate: Column) -> Column:
-        harmless = F.lit(False)
+        left = candidate
         for pattern in allowed:
-            harmless = harmless | candidate.rlike(pattern)
-        return candidate.rlike(kind.must_have) & ~harmless & (window_entropy(candidate, kind.window) >= kind.bits)
+            left = F.regexp_replace(left, pattern, "")
+        return let(left, lambda rest: rest.rlike(kind.must_have) & (window_entropy(rest, kind.window) >= kind.bits))
 
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
                lambda found: _spans(text, found, lambda match: match, secret))
@@ -125,8 +127,9 @@ def secret_spans(docs: DataFrame, classes: tuple[CharClass, ...] = CLASSES, allo
                  text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per input row: pattern spans, entropy spans and their listing.
 
-    Offsets count code points and ends are exclusive. The allow-list silences
-    only the entropy test. An entropy span that overlaps a pattern span, or a
+    Offsets count code points and ends are exclusive. The allow-list holds
+    for the entropy test alone: what it matches is cut out, and the rest of the
+    candidate is tested. An entropy span that overlaps a pattern span, or a
     span of an earlier class, is not listed again. NULL and empty texts have no
     spans. Repeated rows are scanned one by one; other columns are not read.
     """
