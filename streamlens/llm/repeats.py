@@ -1,12 +1,12 @@
-"""Exact removal of repeated byte strings, by blockwise suffix sorting.
+"""Removal of repeated byte strings, by hashes of places near a difference cover.
 
 Two equal strings of ``length`` bytes stay equal at every common offset, and a
 difference cover holds, for any two places, an offset below its period at which
-both lie on the cover. So the suffixes at cover places are ranked first, by
-their next bytes. Only suffixes near a cover place whose rank is shared can
-start a repeated string. These are spread over buckets by content, one bucket
-is sorted at a time, and equal neighbours are repeats. A task never holds more
-than the rows it reads at once.
+both lie on the cover. So the next bytes at cover places are hashed first. Only
+places near a cover place whose hash recurs can start a repeated string. Those
+are hashed over ``length`` bytes and spread over buckets by hash, each bucket is
+sorted by hash, and equal neighbours are repeats. A task never holds more than
+the rows it reads at once.
 """
 
 from __future__ import annotations
