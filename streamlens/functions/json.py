@@ -23,9 +23,16 @@ STRICT_JSON = {
     "allowNumericLeadingZeros": "false",
 }
 
-# A field that holds a bare number; quoting it keeps its digits as written.
-NUMBER_FIELD = r'("[^"\\]*+"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
-NESTED = r"(?s)^\s*\{.*[{\[]"
+# Spark's reader rewrites numbers it returns as text (1.50 becomes 1.5). Payloads
+# that hold such a number have all numbers turned into strings behind a mark
+# first. The pattern runs from one number to the next and steps over whole
+# strings, so text inside them is never touched.
+REWRITTEN = r'(?:"\s*:|[\[,])\s*(?:-?[0-9]+[.eE]|-0)'
+NUMBER = (r'(?s)\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+          r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])')
+MARK = "\ue000"
+MARKED = f'"?{MARK}([-+.0-9eE]+)"?'
+HAS_MARK = f"(?i){MARK}|\\\\ue000"
 
 # Output options: leave NULL fields out of the object.
 JSON_OUT = {"ignoreNullFields": "true"}
@@ -37,6 +44,17 @@ def as_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def _one_object(text: Column, kind: str) -> Column:
+    """The text as ``kind`` if it is exactly one valid JSON object, else NULL.
+
+    The reader stops at an object's end; inside a list, with an element behind
+    it, it has to read all of the text.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", STRICT_JSON)
+    # Naming the parsed list once keeps Spark from parsing twice.
+    return F.get(F.get(F.filter(F.array(listed), lambda found: F.size(found) == 2), F.lit(0)), F.lit(0))
+
+
 def parse_object(text: Column | str, schema: StructType | str) -> Column:
     """Parse JSON text into a struct with a fixed schema.
 
@@ -45,7 +63,8 @@ def parse_object(text: Column | str, schema: StructType | str) -> Column:
     struct (so every field reads as NULL).
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(is_json_object(c), F.from_json(c, schema, STRICT_JSON))
+    kind = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
+    return _one_object(c, kind)
 
 
 def object_fields(text: Column | str) -> Column:
@@ -53,13 +72,15 @@ def object_fields(text: Column | str) -> Column:
 
     Values keep their JSON text: strings unquoted, numbers as written, nested
     values as JSON, JSON null as NULL. Anything that is not exactly one valid
-    JSON object gives NULL, also an object with more text behind it.
+    JSON object gives NULL, also an object with more text behind it. Only a
+    payload that holds the private-use character U+E000 may get its numbers
+    back in another notation.
     """
     c = F.col(text) if isinstance(text, str) else text
-    # The reader stops at an object's end; inside a list it has to read on.
-    flat = F.when(c.rlike(NESTED), c).otherwise(F.regexp_replace(c, NUMBER_FIELD, '$1"$2"'))
-    objects = F.from_json(F.concat(F.lit("["), flat, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+    marked = F.regexp_replace(c, NUMBER, f'$1"{MARK}$2"')
+    fields = _one_object(F.when(c.rlike(REWRITTEN) & ~c.rlike(HAS_MARK), marked).otherwise(c), "map<string,string>")
+    return F.transform_values(fields, lambda _, v: F.when(
+        v.contains(MARK), F.regexp_replace(v, MARKED, "$1")).otherwise(v))
 
 
 def is_json_object(text: Column | str) -> Column:

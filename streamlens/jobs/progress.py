@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.casting import ZONELESS_FRACTION, parse_time, utc_hour
 from streamlens.functions.json import parse_object
 from streamlens.jobs.common import table
+from streamlens.operators.reshape import with_computed
 
 EVENT_SCHEMA = """
     id STRING, runId STRING, name STRING, timestamp STRING, batchId BIGINT,
@@ -26,8 +27,7 @@ EVENT_SCHEMA = """
 
 def events(log: DataFrame) -> DataFrame:
     """Listener events with the JSON body parsed."""
-    e = parse_object("body", EVENT_SCHEMA)
-    return log.select("logged_at", "kind", e.alias("e")).select("logged_at", "kind", "e.*")
+    return with_computed(log, "e", parse_object("body", EVENT_SCHEMA)).select("logged_at", "kind", "e.*")
 
 
 def batches(log: DataFrame) -> DataFrame:

@@ -9,6 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is worked out once per row.
+
+    Spark moves filters below a projection and repeats its expressions there,
+    once for each use. It moves none that need a generated column, so the value
+    comes from a generator over a list of one.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def flatten_struct(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Promote every field of a struct column beside the ``keep`` columns."""
     return df.select(*keep, f"{col}.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.casting import ZONELESS_SPACE, parse_time
 from streamlens.functions.json import as_text, parse_object
+from streamlens.operators.reshape import with_computed
 from streamlens.operators.windows import windowed
 
 FOLLOWER_SCHEMA = "event STRING, company STRING, followers INT, timestamp STRING"
@@ -22,8 +23,8 @@ COMPANY_SCHEMA = "company STRING, employees INT, date STRING"
 
 def follower_rows(lines: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Typed follower rows; ``ts`` from zoneless UTC text or ISO with a zone."""
-    p = parse_object("value", FOLLOWER_SCHEMA)
-    return lines.select(
+    p = F.col("_p")
+    return with_computed(lines, "_p", parse_object("value", FOLLOWER_SCHEMA)).select(
         *keep,
         p["event"].alias("event"), p["company"].alias("company"),
         p["followers"].alias("followers"), p["timestamp"].alias("timestamp"),
@@ -33,8 +34,8 @@ def follower_rows(lines: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> D
 
 def hire_rows(lines: DataFrame) -> DataFrame:
     """Typed hire rows; ``ts`` from zoneless UTC text, a bare date is midnight."""
-    p = parse_object("value", HIRE_SCHEMA)
-    return lines.select(
+    p = F.col("_p")
+    return with_computed(lines, "_p", parse_object("value", HIRE_SCHEMA)).select(
         "file_name",
         p["event"].alias("event"), p["company"].alias("company"),
         p["employee_name"].alias("employee_name"), p["df2_timestamp"].alias("df2_timestamp"),
@@ -44,8 +45,8 @@ def hire_rows(lines: DataFrame) -> DataFrame:
 
 def company_rows(records: DataFrame) -> DataFrame:
     """Typed company-topic rows; ``ts`` from zoneless UTC ``date`` text."""
-    p = parse_object(as_text("value"), COMPANY_SCHEMA)
-    return records.select(
+    p = F.col("_p")
+    return with_computed(records, "_p", parse_object(as_text("value"), COMPANY_SCHEMA)).select(
         "topic", "partition", "offset",
         p["company"].alias("company"), p["employees"].alias("employees"), p["date"].alias("date"),
         parse_time(p["date"], zoneless=ZONELESS_SPACE).alias("ts"),

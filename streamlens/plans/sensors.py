@@ -19,6 +19,7 @@ from streamlens.functions.casting import (
 )
 from streamlens.functions.json import as_text, object_fields
 from streamlens.operators.joins import enrich
+from streamlens.operators.reshape import with_computed
 from streamlens.operators.windows import windowed
 
 TIME_FIELD = "TimeStamp"
@@ -50,11 +51,9 @@ def decode_readings(records: DataFrame) -> DataFrame:
     NULL); event_time the parsed ``TimeStamp``; arrival_time the record's
     broker timestamp. Undecodable payloads give no rows.
     """
-    parsed = records.select(
-        "topic", "partition", "offset",
-        F.col("timestamp").alias("arrival_time"),
-        object_fields(as_text("value")).alias("_f"),
-    )
+    parsed = with_computed(
+        records.select("topic", "partition", "offset", F.col("timestamp").alias("arrival_time"), "value"),
+        "_f", object_fields(as_text("value")))
     return parsed.select(
         "topic", "partition", "offset", "arrival_time",
         F.explode(signal_fields(F.col("_f"))).alias("signal_key", "raw_reading"),
@@ -123,8 +122,9 @@ def status_of(fields: Column, arrival: Column, late_after: str = LATE_AFTER) ->
 
 def classify(records: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
     """Records with their triage class in ``_status``; each payload parsed once."""
-    parsed = records.withColumn("_f", object_fields(as_text("value")))
-    return parsed.withColumn("_status", status_of(F.col("_f"), F.col("timestamp"), late_after)).drop("_f")
+    parsed = with_computed(records, "_f", object_fields(as_text("value")))
+    status = status_of(F.col("_f"), F.col("timestamp"), late_after)
+    return with_computed(parsed, "_status", status).drop("_f")
 
 
 def triage(records: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
@@ -181,7 +181,7 @@ def enriched_messages(readings: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def decode_with_raw_time(records: DataFrame) -> DataFrame:
     """`decode_readings` plus the raw ``TimeStamp`` text, for republishing."""
-    parsed = records.select(object_fields(as_text("value")).alias("_f"))
+    parsed = with_computed(records.select("value"), "_f", object_fields(as_text("value")))
     return parsed.select(
         F.explode(signal_fields(F.col("_f"))).alias("signal_key", "raw_reading"),
         F.col("_f")[TIME_FIELD].alias("raw_time"),

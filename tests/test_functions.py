@@ -55,6 +55,18 @@ def test_object_fields_is_strict(spark):
     assert [(e.key, e.value) for e in entries] == [("a", "12"), ("b", None), ("a", "3")]
 
 
+def test_object_fields_keep_text_as_written(spark):
+    # Made-up payloads: colons and numbers inside strings, nested numbers, escapes, junk behind the object.
+    texts = {
+        '{"s1":"84","note":":5, ok","x":1.50}': {"s1": "84", "note": ":5, ok", "x": "1.50"},
+        '{"s1":-0.0,"n":{"k":[1.50,-0,2e5]}}': {"s1": "-0.0", "n": '{"k":[1.50,-0,2e5]}'},
+        '{"a\\"b" : 7.10 , "c":"\\\\"}': {'a"b': "7.10", "c": "\\"},
+        '{"a":1.5}]': None, '{"a":1.5},{"b":2}': None, '{1.5:2}': None, '{"a":01.5}': None, '{"a":1.}': None,
+    }
+    rows = spark.createDataFrame([(text,) for text in texts], "v STRING")
+    assert {r.v: r.m for r in rows.select("v", object_fields("v").alias("m")).collect()} == texts
+
+
 def test_parse_object_keeps_rows(spark):
     df = spark.createDataFrame([('{"c": "x", "f": "12", "t": "y"}',), ('{"c": "x", "f": 12.5}',), ("",),
                                 ('{"c": "x", "f": 7, "extra": 1}',)], "v STRING")

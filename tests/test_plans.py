@@ -26,6 +26,13 @@ def test_sensor_scan_reads_only_needed_columns(spark, sf001):
     assert all("timestampType" not in line for line in schema_lines)
 
 
+def test_payloads_are_parsed_once(spark, sf001):
+    for job in (sensors.quarantine_reasons_hourly, sensors.signal_hourly_stats, sensors.triage_counts,
+                sensors.plant_line_alert_summary):
+        optimised = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimised.count("from_json") == 1, job.__name__
+
+
 def test_aggregates_combine_before_shuffle(spark, sf001):
     plan = _plan(topics.duplicate_message_rate(spark, sf001))
     assert plan.count("HashAggregate") >= 2 and "partial" in plan.lower()
