@@ -15,6 +15,7 @@ from streamlens.llm.quality import quality_verdicts
 from streamlens.llm.repeats import remove_repeated_bytes
 from streamlens.llm.secret_scan import secret_spans
 from streamlens.llm.urls import ALLOW, BLOCK, filter_urls
+from streamlens.llm.vectors import codebook_digest, compress_vectors, with_label_error
 from streamlens.sources.tables import read_table
 
 URL_RULES = (
@@ -80,3 +81,10 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of credentials in each document."""
     return secret_spans(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight codebook indexes, with the error this makes."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    return with_label_error(coded).select("vec_id", "code", "error", "label_error",
+                                          F.lit(codebook_digest(books)).alias("codebooks_sha256"))
