@@ -11,6 +11,7 @@ from streamlens.llm.language import identify_languages
 from streamlens.llm.line_dedup import dedup_lines
 from streamlens.llm.mixing import mix
 from streamlens.llm.passages import near_duplicate_passages
+from streamlens.llm.phrases import collocations
 from streamlens.llm.quality import quality_verdicts
 from streamlens.llm.repeats import remove_repeated_bytes
 from streamlens.llm.secret_scan import secret_spans
@@ -83,6 +84,11 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_spans(read_table(spark, data_dir, "documents"))
 
 
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding as eight codebook indexes, with the error this makes."""
     coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
