@@ -9,6 +9,7 @@ from streamlens.llm.decontaminate import contamination
 from streamlens.llm.jaccard import similar_groups
 from streamlens.llm.language import identify_languages
 from streamlens.llm.line_dedup import dedup_lines
+from streamlens.llm.main_text import extract_main_text
 from streamlens.llm.mixing import mix
 from streamlens.llm.passages import near_duplicate_passages
 from streamlens.llm.phrases import collocations
@@ -84,6 +85,11 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_spans(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what frames it."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return collocations(read_table(spark, data_dir, "documents"))
