@@ -41,6 +41,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+SLICES_SETTING = "streamlens.stream.timeSlices"
+
+
+def time_slices(spark: SparkSession, default: int) -> int:
+    """Micro-batches into which a backlog is cut by time: the session's setting or ``default``."""
+    return int(spark.conf.get(SLICES_SETTING, str(default)))
+
+
 MAX_FILES_SETTING = "streamlens.stream.maxFilesPerTrigger"
 
 

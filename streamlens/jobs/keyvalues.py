@@ -10,9 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.jobs.common import read_sink, stream, table, workspace
-from streamlens.operators.dedup import dedup, dedup_with_time, dedup_within
-from streamlens.sources.replay import read_replay, stage_replay
+from streamlens.jobs.common import read_sink, stream, table, time_slices, workspace
+from streamlens.operators.dedup import dedup, dedup_with_time
+from streamlens.operators.spacing import keep_spaced
+from streamlens.sources.replay import replay_by_time
 from streamlens.sources.tables import tail_catalog_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import (
@@ -56,22 +57,60 @@ def keyvalue_dedup_with_time(spark: SparkSession, data_dir: str, work: str | Non
     return _drain(dedup_with_time(rows, ["key"], "arrived_at", DEDUP_DELAY), ws)
 
 
-REPLAY_SLICES = 2
+WAIT_SECONDS = 10
+REPLAY_SLICES = 4
+
+
+def _spacing_handler(kept_path: str, last_path: str):
+    """Keep each batch's sends that wait is over for, and the last kept time of keys still waiting."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        others = [name for name in batch.columns if name not in ("key", "arrived_at")]
+        sends = batch.groupBy("key", "arrived_at").agg(F.max(F.struct(*others)).alias("_row")).select(
+            "key", "arrived_at", "_row.*")
+        keys = sends.select("key", "arrived_at")
+        earlier = (spark.read.schema(keys.schema).parquet(sinks.batch_dir(last_path, batch_id - 1))
+                   if batch_id else None)
+        sinks.write_batch(keep_spaced(sends, "key", "arrived_at", WAIT_SECONDS, earlier), batch_id, kept_path)
+        last = spark.read.schema(keys.schema).parquet(sinks.batch_dir(kept_path, batch_id))
+        last = last.union(earlier) if earlier else last
+        waiting = F.col("arrived_at") >= last.agg(F.max("arrived_at") - F.make_dt_interval(secs=F.lit(WAIT_SECONDS))).scalar()
+        sinks.write_batch(last.where(waiting).groupBy("key").agg(F.max("arrived_at").alias("arrived_at")), batch_id, last_path)
+
+    return handle
+
+
+def _spaced_sends(sends: DataFrame, ws: str, slices: int | None) -> DataFrame:
+    spark = sends.sparkSession
+    handler = _spacing_handler(f"{ws}/kept", f"{ws}/last")
+    replay_by_time(sends, "arrived_at", f"{ws}/replay", slices or time_slices(spark, REPLAY_SLICES),
+                   lambda stream: drain_with(stream, handler, f"{ws}/checkpoint"))
+    return read_sink(spark, f"{ws}/kept", sends.schema)
 
 
 def keyvalue_dedup_within(spark: SparkSession, data_dir: str, work: str | None = None,
-                          slices: int = REPLAY_SLICES) -> DataFrame:
-    """Drop a key that reappears within 10 s of its first arrival, across batches.
+                          slices: int | None = None) -> DataFrame:
+    """Key-value rows without those that follow their key's last kept one within 10 s.
+
+    Rows of one key and arrival time are one, with the greatest value. The
+    landed files are taken as a stream in slices of rising arrival time, so that
+    state only holds keys of the last 10 s. The number of slices, the order of
+    files and repeated rows do not change the result.
+    """
+    sends = table(spark, data_dir, "keyed_values").select(*KV_COLUMNS)
+    return _spaced_sends(sends, workspace(spark, "keyvalue_dedup_within", work), slices).select(*KV_COLUMNS)
+
+
+def retried_values_dedup(spark: SparkSession, data_dir: str, work: str | None = None,
+                         slices: int | None = None) -> DataFrame:
+    """Sends of producers that repeat themselves until they get an answer, each burst thinned out.
 
-    The landed files are replayed in landing order as ``slices`` micro-
-    batches. Arrival times decide, so their number does not change the result;
-    a key's state goes once the watermark has passed its time.
+    Judged as in `keyvalue_dedup_within`: a key that keeps coming appears again
+    once more than 10 s have passed since its last kept send.
     """
-    ws = workspace(spark, "keyvalue_dedup_within", work)
-    landed = table(spark, data_dir, "keyed_values")
-    stage_replay(landed, "file_name", f"{ws}/replay", slices)
-    rows = read_replay(spark, f"{ws}/replay", landed.schema).select(*KV_COLUMNS)
-    return _drain(dedup_within(rows, "key", "arrived_at", 10), ws)
+    sends = table(spark, data_dir, "retried_values").select("key", "arrived_at", "value")
+    return _spaced_sends(sends, workspace(spark, "retried_values_dedup", work), slices)
 
 
 def table_chain(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -1,18 +1,15 @@
 """Duplicate removal for batch and streaming input.
 
 `dedup` remembers every key for ever. `dedup_with_time` puts the event time
-in the key, so a watermark can expire state. `dedup_within` drops a key that
-reappears within some seconds of its last kept row, across micro-batches, and
-forgets it afterwards.
+in the key, so a watermark can expire state. Dropping what follows a key's last
+kept row too closely is `operators.spacing`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def dedup(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -23,37 +20,3 @@ def dedup(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
 def dedup_with_time(df: DataFrame, keys: Sequence[str], ts: str, delay: str) -> DataFrame:
     """One row per key and time; state older than the watermark is dropped."""
     return df.withWatermark(ts, delay).dropDuplicates([*keys, ts])
-
-
-def dedup_within(df: DataFrame, key: str, ts: str, seconds: int) -> DataFrame:
-    """Drop a stream's rows that follow their key's last kept row within ``seconds``.
-
-    Times decide, not micro-batches: repeats are found inside a batch and
-    across batches, and a key is kept again once its time is over. A row older
-    than the last kept one is kept. State goes once the watermark has passed a
-    key's time. NULL is a key like any other.
-    """
-    names = df.columns
-    reach = seconds * 1_000_000
-
-    def keep(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches))
-        if len(rows) > 1:
-            rows = rows.sort_values([ts, *[name for name in names if name != ts]])
-        last = state.get[0] if state.exists else None
-        kept = []
-        for time in pd.to_datetime(rows[ts], utc=True).dt.as_unit("us").astype("int64").tolist():
-            old = last is not None and 0 <= time - last <= reach
-            kept.append(not old)
-            if not old and (last is None or time > last):
-                last = time
-        state.update((last,))
-        state.setTimeoutTimestamp(max((last + reach) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        yield rows[kept]
-
-    timed = df.withWatermark(ts, f"{seconds} seconds")
-    return timed.groupBy(key).applyInPandasWithState(
-        keep, df.schema, "last long", "append", GroupStateTimeout.EventTimeTimeout)

@@ -10,10 +10,16 @@ then gives one micro-batch per slice.
 The number of slices bounds the number of write jobs, so a replay of
 thousands of files stays a fixed number of small jobs; with ``slices`` equal
 to the file count every landed file becomes its own micro-batch.
+
+`replay_by_time` cuts a backlog by time instead. Input still to come is then
+never older than what was read, so a watermark drops nothing and state can be
+short-lived, however many micro-batches there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,3 +70,25 @@ def read_replay(spark: SparkSession, path: str, schema, slices_per_trigger: int
             .option("maxFilesPerTrigger", str(slices_per_trigger))
             .option("recursiveFileLookup", "true")
             .parquet(f"{path}/slices"))
+
+
+def replay_by_time(rows: DataFrame, ts: str, path: str, slices: int, run: Callable[[DataFrame], object]) -> None:
+    """Land ``rows`` below ``path`` in slices of rising time, and drain each with ``run``.
+
+    ``run`` gets a stream over all that has landed; started again on the same
+    checkpoint, it takes the new slice as one micro-batch. Slices hold about as
+    many rows each, are written by many tasks, and never split one time between
+    them. Rows without a time come first. Without rows there is one empty run.
+    """
+    spark, micros = rows.sparkSession, F.unix_micros(ts)
+    shares = [i / slices for i in range(1, slices)]
+    bounds = (rows.agg(F.percentile_approx(micros, shares, 10_000)).first()[0] or []) if shares else []
+    place = F.lit(0)
+    for bound in sorted(set(bounds)):
+        place = place + F.when(micros > bound, 1).otherwise(0)
+    rows.withColumn(SLICE_COL, place).write.mode("errorifexists").partitionBy(SLICE_COL).parquet(f"{path}/_by_slice")
+    for k in range(len(set(bounds)) + 1):
+        part = spark.read.schema(f"{rows.schema.toDDL()}, {SLICE_COL} INT").parquet(f"{path}/_by_slice").where(
+            F.col(SLICE_COL) == k).drop(SLICE_COL)
+        part.write.mode("append").parquet(f"{path}/landed")
+        run(spark.readStream.schema(rows.schema).parquet(f"{path}/landed"))

@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from streamlens.operators.dedup import dedup, dedup_within
+from streamlens.operators.dedup import dedup
 from streamlens.operators.joins import join_within
 from streamlens.operators.windows import windowed
 from streamlens.sources.replay import read_replay, stage_replay
@@ -76,14 +76,6 @@ def test_dedup_across_batches(spark, scratch):
     assert sorted(spark.read.parquet(f"{scratch}/d/out").collect(), key=str) == sorted(
         [("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, None)], key=str)
 
-    within = dedup_within(read_replay(spark, f"{scratch}/d", rows.schema), ["key"], "arrived_at", "10 seconds")
-    drain_to_parquet(within, f"{scratch}/d/out2", f"{scratch}/d/ck2")
-    kept = sorted((r.key, r.arrived_at) for r in spark.read.parquet(f"{scratch}/d/out2").collect() if r.key)
-    # "a" at 00:05 repeats within 10 s of its first arrival and is dropped; once
-    # the watermark has passed that arrival plus the delay, "a" is new again.
-    assert [k for k, _ in kept] == ["a", "a", "b", "c", "d"]
-    assert kept[0][1] in (_at("00:00"), _at("00:02")) and kept[1][1] == _at("01:05")
-
 
 def test_restart_adds_only_unseen_files(spark, scratch):
     src = f"{scratch}/landing"
