@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.text import is_blank
 from streamlens.jobs.common import read_sink, stream, table, workspace
+from streamlens.operators.reshape import unpivot_columns
+from streamlens.sources.files import read_csv
 from streamlens.streaming import merge, sinks
 from streamlens.streaming.runner import drain_with
 
@@ -107,3 +109,25 @@ def aircraft_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = table(spark, data_dir, "aircraft_rows")
     checked = rows.select("tailnum", "file_name", validation_failure().alias("reason"))
     return checked.where(F.col("reason").isNotNull())
+
+
+def profile_csv_columns(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Missing, distinct and most frequent values of every registry column.
+
+    Header lines that were copied into the data are left out. All columns are
+    counted in one scan: each row gives its values under their columns' names,
+    and equal values are added up before anything is shuffled.
+    """
+    rows = read_csv(spark, csv_path).where(~F.col("tailnum").eqNullSafe(F.lit("tailnum")))
+    values = unpivot_columns(rows, [], FIELDS, "column_name", "value").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    # Columns of an empty registry still have their row.
+    columns = spark.createDataFrame([(name, None, 0) for name in FIELDS], values.schema)
+    present = ~is_blank("value")
+    counts = values.unionByName(columns).groupBy("column_name").agg(
+        F.sum("n").alias("records"),
+        F.sum(F.when(present, 0).otherwise(F.col("n"))).alias("missing"),
+        F.count_if(present).alias("distinct_values"),
+        F.min(F.when(present, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"))
+    return counts.select("column_name", "records", "missing", "distinct_values", F.col("top.value").alias("top_value"),
+                         F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_records"))

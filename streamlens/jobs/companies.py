@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.casting import utc_date
 from streamlens.functions.json import as_text, to_json_object
-from streamlens.functions.text import normalize_lower
+from streamlens.functions.text import is_blank, normalize_lower
 from streamlens.jobs.common import emit_messages, read_sink, stream, table, workspace
+from streamlens.operators.asof import join_latest
 from streamlens.operators.joins import join_streams, join_within
 from streamlens.operators.ordered import keyed_lag, time_bucket
 from streamlens.operators.windows import windowed
@@ -216,6 +217,57 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("variants") >= 2))
 
 
+def hire_follower_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers of a company just before each hire and within the hour after it.
+
+    Repeated lines are one hire; a hire without follower rows keeps its row.
+    """
+    hires = _hires(spark, data_dir).where(F.col("company").isNotNull() & F.col("ts").isNotNull()).select(
+        "company", "employee_name", F.col("ts").alias("hire_ts"),
+        (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("hour_later")).distinct()
+    counts = _followers(spark, data_dir).where(
+        F.col("company").isNotNull() & F.col("ts").isNotNull() & F.col("followers").isNotNull())
+    counts = counts.groupBy("company", "ts").agg(F.max("followers").alias("followers"))
+    before = join_latest(hires, counts, ["company"], "hire_ts", "ts", inclusive=False)
+    before = before.drop("ts").withColumnRenamed("followers", "followers_before")
+    both = join_latest(before, counts, ["company"], "hour_later", "ts")
+    after = F.when(F.col("ts") >= F.col("hire_ts"), F.col("followers"))
+    return both.select("company", "employee_name", "hire_ts", "followers_before", after.alias("followers_after"),
+                       (after.cast("long") - F.col("followers_before")).alias("change"))
+
+
+OVERVIEW_TOPICS = ["company", "topic_x1", "topic_x2", "topic_x3"]
+
+
+def company_overview(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """One current row per company from its messages, follower lines and hires.
+
+    Names that differ only in Unicode form, case or outer white space are one
+    company. Each source is first reduced per spelling to its newest state, so
+    names are normalised once a spelling; one aggregate then combines the three.
+    """
+    ws = workspace(spark, "company_overview", work)
+    newest = lambda value: F.max(F.when(F.col("ts").isNotNull() & F.col(value).isNotNull(), F.struct("ts", value)))
+    messages = C.company_rows(select_topics(stream(spark, data_dir, "company_messages"), OVERVIEW_TOPICS))
+
+    def per_spelling(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy("company").agg(newest("employees").alias("employed"))
+
+    drain_with(messages, sinks.batch_writer(f"{ws}/messages", per_spelling), f"{ws}/checkpoint")
+    employed = read_sink(spark, f"{ws}/messages", "company STRING, employed STRUCT<ts TIMESTAMP, employees INT>")
+    followed = _followers(spark, data_dir).groupBy("company").agg(newest("followers").alias("followed"))
+    hires = _hires(spark, data_dir).select("company", F.struct("employee_name", "ts").alias("hire")).distinct()
+    rows = employed.unionByName(followed, allowMissingColumns=True).unionByName(hires, allowMissingColumns=True)
+    named = rows.where(~is_blank("company")).withColumn("company", normalize_lower("company"))
+    # Spellings of one company can share a hire; it counts once.
+    states = named.groupBy("company", "hire").agg(F.max("employed").alias("employed"), F.max("followed").alias("followed"))
+    return states.groupBy("company").agg(
+        F.max("employed").alias("e"), F.max("followed").alias("f"),
+        F.count("hire").alias("hires"), F.max("hire.ts").alias("last_hire"),
+    ).select("company", "e.employees", F.col("e.ts").alias("employees_at"), "f.followers",
+             F.col("f.ts").alias("followers_at"), "hires", "last_hire")
+
+
 # ---------------------------------------------------------------- company topic
 
 def _company_records(spark: SparkSession, data_dir: str) -> DataFrame:

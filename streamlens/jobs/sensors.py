@@ -9,13 +9,15 @@ input is used up. Reports over the whole history run as batch jobs.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.casting import epoch_seconds, utc_date, utc_hour
 from streamlens.functions.json import as_text, object_fields
-from streamlens.jobs.common import emit_messages, read_sink, stream, table, workspace
+from streamlens.jobs.common import emit_messages, materialize, read_sink, stream, table, workspace
+from streamlens.operators.joins import enrich
 from streamlens.operators.ordered import keyed_ewma, keyed_lag, keyed_row_number, time_bucket
 from streamlens.operators.windows import windowed
 from streamlens.plans import sensors as S
@@ -151,6 +153,56 @@ def plant_line_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_alert_revisions(spark: SparkSession, data_dir: str, delay: str = S.ALERT_DELAY) -> DataFrame:
+    """Windows whose verdict changes once readings behind the watermark are counted.
+
+    A reading is on time if it arrives within ``delay`` of its window's end. Both
+    minima come from one aggregate over the readings.
+    """
+    readings = S.enrich_readings(S.decode_readings(_records(spark, data_dir)), _catalog(spark, data_dir))
+    closes = F.window("event_time", S.ALERT_WINDOW)["end"] + F.expr(f"INTERVAL {delay}")
+    windows = windowed(readings, "event_time", S.ALERT_WINDOW, [
+        F.min(F.when(F.col("arrival_time") <= closes, F.col("reading"))).alias("on_time_min"),
+        F.min("reading").alias("final_min")], keys=["signalName", "plant", "line"])
+    alerts = lambda name: F.coalesce(F.col(name) > S.ALERT_THRESHOLD, F.lit(False))
+    outcome = F.when(alerts("final_min") & ~alerts("on_time_min"), F.lit("missed")).when(
+        alerts("on_time_min") & ~alerts("final_min"), F.lit("false_alarm"))
+    return windows.withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
+
+
+def plant_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and day: registered, reporting and silent signals, readings and alerting windows.
+
+    Every plant of the catalogue has a row for every day on which any plant
+    reported. Readings are parsed once, into one stored row per signal and alert
+    window, from which all the counts follow.
+    """
+    window_start = F.window("event_time", S.ALERT_WINDOW)["start"]
+    cells = materialize(S.decode_readings(_records(spark, data_dir)).where(F.col("event_time").isNotNull()).groupBy(
+        "signal_key", window_start.alias("window_start")).agg(
+        F.count("reading").alias("usable"), F.count_if(F.col("reading").isNull()).alias("unusable"),
+        F.min("reading").alias("min_value")), "plant_daily_health")
+    catalog = _catalog(spark, data_dir).withColumnRenamed("signalKey", "signal_key")
+    placed = catalog.select("signal_key", "plant").distinct()
+    days = cells.groupBy("signal_key", utc_date("window_start").alias("day")).agg(
+        F.sum("usable").alias("usable"), F.sum("unusable").alias("unusable"))
+    reported = enrich(days, placed, "signal_key", cache=False)
+    alerting = enrich(cells, catalog.drop("dataType").distinct(), "signal_key", cache=False).groupBy(
+        "window_start", "signalName", "plant", "line").agg(F.min("min_value").alias("min_value")).where(
+        F.col("min_value") > S.ALERT_THRESHOLD)
+    # One list of days, so that plants and days are never joined.
+    all_days = reported.agg(F.collect_set("day")).scalar()
+    grid = placed.groupBy("plant").agg(F.count(F.lit(1)).alias("registered")).select(
+        "plant", "registered", F.explode(all_days).alias("day"))
+    parts = [grid, reported.select("plant", "day", "usable", "unusable", (F.col("usable") > 0).cast("long").alias("reporting")),
+             alerting.select("plant", utc_date("window_start").alias("day"), F.lit(1).cast("long").alias("alert_windows"))]
+    counts = ["registered", "reporting", "usable", "unusable", "alert_windows"]
+    total = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("plant", "day").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+    return total.select("plant", "day", "registered", "reporting", (F.col("registered") - F.col("reporting")).alias("silent"),
+                        "usable", "unusable", "alert_windows")
+
+
 def top_alerting_signals(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The signal names with the most alerting windows (a top-k report)."""
     w = _all_windows(spark, data_dir).where(F.col("is_alert") & F.col("signalName").isNotNull())

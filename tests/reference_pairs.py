@@ -34,6 +34,10 @@ PAIRS = {
     "hires_per_company_day": (companies.hires_per_company_day, "daily_hires"),
     "follower_late_share": (companies.follower_late_share, "late_lines_per_file"),
     "company_name_variants": (companies.company_name_variants, "company_name_spellings"),
+    "hire_follower_impact": (companies.hire_follower_impact, "hire_follower_counts"),
+    "company_overview": (companies.company_overview, "company_current_rows"),
+    "late_alert_revisions": (sensors.late_alert_revisions, "late_reading_verdicts"),
+    "plant_daily_health": (sensors.plant_daily_health, "plant_day_counts"),
     "company_topic_raw": (companies.company_topic_raw, "company_topic_payloads"),
     "company_topic_ingest": (companies.company_topic_ingest, "company_topic_rows"),
     "multi_topic_read": (companies.multi_topic_read, "three_topic_payloads"),
