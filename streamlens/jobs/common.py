@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,6 +32,16 @@ def table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) ->
     return df
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """A lookup that is read once while a stream runs, and released after it."""
+    held = df.cache()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared root and read it back.
 

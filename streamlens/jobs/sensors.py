@@ -16,18 +16,23 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.casting import epoch_seconds, utc_date, utc_hour
 from streamlens.functions.json import as_text, object_fields
-from streamlens.jobs.common import emit_messages, materialize, read_sink, stream, table, workspace
+from streamlens.jobs.common import cached, emit_messages, materialize, read_sink, stream, table, time_slices, workspace
 from streamlens.operators.joins import enrich
 from streamlens.operators.ordered import keyed_ewma, keyed_lag, keyed_row_number, time_bucket
-from streamlens.operators.windows import windowed
+from streamlens.operators.reshape import with_processing_time
+from streamlens.operators.windows import sliding_from_panes, windowed
 from streamlens.plans import sensors as S
+from streamlens.sources.replay import replay_by_time
+from streamlens.sources.tables import load_lookup
 from streamlens.streaming import merge, sinks
 from streamlens.streaming.runner import default_state_partitions, drain_to_parquet, drain_with
 
 log = logging.getLogger("streamlens.alerts")
 
 QUARANTINE_SCHEMA = "topic STRING, partition INT, offset BIGINT, reason STRING, raw_value STRING"
-ALERT_COLUMNS = ["window_start", "window_end", "signalName", "plant", "line", "min_value", "is_alert"]
+ALERT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, signalName STRING, plant STRING, line STRING, "
+                "min_value INT, is_alert BOOLEAN")
+ALERT_COLUMNS = [part.split()[0] for part in ALERT_SCHEMA.split(", ")]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +70,32 @@ def signal_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- alerts (streaming)
 
-def sensor_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def _drain_alerts(spark: SparkSession, data_dir: str, ws: str, slices: int | None, run) -> None:
+    """Give ``run`` the stream of final alert windows, in ``slices`` micro-batches cut by event time.
+
+    One slice is the backlog as it lies. More keep each micro-batch, and what has
+    to be repeated after a failure, small; no reading becomes late by it.
+    """
+    slices = slices or time_slices(spark, 1)
+    with cached(_catalog(spark, data_dir)) as catalog:
+
+        def alerts(records: DataFrame):
+            enriched = S.enrich_readings(S.decode_readings(records), catalog)
+            return run(S.alert_windows(enriched, watermark=S.ALERT_DELAY))
+
+        if slices == 1:
+            alerts(stream(spark, data_dir, "sensor_messages"))
+        else:
+            replay_by_time(S.record_times(_records(spark, data_dir)), "event_time", f"{ws}/backlog", slices,
+                           lambda records: alerts(records.drop("event_time")))
+
+
+def sensor_alerts(spark: SparkSession, data_dir: str, work: str | None = None, slices: int | None = None) -> DataFrame:
     """Final 10-second alert windows, emitted in append mode under a 10 s watermark."""
     ws = workspace(spark, "sensor_alerts", work)
-    readings = S.decode_readings(stream(spark, data_dir, "sensor_messages"))
-    enriched = S.enrich_readings(readings, _catalog(spark, data_dir))
-    alerts = S.alert_windows(enriched, watermark=S.ALERT_DELAY)
-    drain_to_parquet(alerts, f"{ws}/alerts", f"{ws}/checkpoint", "append",
-                     state_partitions=default_state_partitions(spark))
-    return read_sink(spark, f"{ws}/alerts", alerts.schema)
+    _drain_alerts(spark, data_dir, ws, slices, lambda alerts: drain_to_parquet(
+        alerts, f"{ws}/alerts", f"{ws}/checkpoint", "append", state_partitions=default_state_partitions(spark)))
+    return read_sink(spark, f"{ws}/alerts", ALERT_SCHEMA)
 
 
 NOTICE_SCHEMA = "batch_id BIGINT, alerting_windows BIGINT"
@@ -101,18 +123,17 @@ def read_alert_notices(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.schema(NOTICE_SCHEMA).option("basePath", f"{work}/notices").parquet(f"{work}/notices")
 
 
-def sensor_alert_log(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def sensor_alert_log(spark: SparkSession, data_dir: str, work: str | None = None, slices: int | None = None) -> DataFrame:
     """Alerting windows tagged with the micro-batch that emitted them.
 
     Each batch replaces its own part of the log, so a retried batch adds
     nothing twice; a batch holding alerts raises one log notice.
     """
     ws = workspace(spark, "sensor_alert_log", work)
-    readings = S.decode_readings(stream(spark, data_dir, "sensor_messages"))
-    alerts = S.alert_windows(S.enrich_readings(readings, _catalog(spark, data_dir)), watermark=S.ALERT_DELAY)
-    drain_with(alerts, _alert_log_handler(f"{ws}/log", f"{ws}/notices"), f"{ws}/checkpoint", "append",
-               state_partitions=default_state_partitions(spark))
-    schema = alerts.drop("is_alert").withColumn("batch_id", F.lit(0).cast("long")).schema
+    _drain_alerts(spark, data_dir, ws, slices, lambda alerts: drain_with(
+        alerts, _alert_log_handler(f"{ws}/log", f"{ws}/notices"), f"{ws}/checkpoint", "append",
+        state_partitions=default_state_partitions(spark)))
+    schema = ALERT_SCHEMA.replace("is_alert BOOLEAN", "batch_id BIGINT")
     rows = spark.read.schema(schema).option("basePath", f"{ws}/log").parquet(f"{ws}/log")
     return rows.select("batch_id", *[c for c in ALERT_COLUMNS if c != "is_alert"])
 
@@ -186,8 +207,8 @@ def plant_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = catalog.select("signal_key", "plant").distinct()
     days = cells.groupBy("signal_key", utc_date("window_start").alias("day")).agg(
         F.sum("usable").alias("usable"), F.sum("unusable").alias("unusable"))
-    reported = enrich(days, placed, "signal_key", cache=False)
-    alerting = enrich(cells, catalog.drop("dataType").distinct(), "signal_key", cache=False).groupBy(
+    reported = enrich(days, placed, "signal_key")
+    alerting = enrich(cells, catalog.drop("dataType").distinct(), "signal_key").groupBy(
         "window_start", "signalName", "plant", "line").agg(F.min("min_value").alias("min_value")).where(
         F.col("min_value") > S.ALERT_THRESHOLD)
     # One list of days, so that plants and days are never joined.
@@ -217,10 +238,9 @@ def sliding_signal_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, max and count of readings over 30 s windows starting every 10 s."""
     readings = S.decode_readings(_records(spark, data_dir))
     enriched = S.enrich_readings(readings, _catalog(spark, data_dir))
-    return windowed(enriched, "event_time", "30 seconds",
-                    [F.min("reading").alias("min_value"), F.max("reading").alias("max_value"),
-                     F.count("reading").alias("readings")],
-                    keys=["signalName", "plant", "line"], slide="10 seconds")
+    return sliding_from_panes(enriched, "event_time", 30, 10, {
+        "min_value": (F.min("reading"), F.min), "max_value": (F.max("reading"), F.max),
+        "readings": (F.count("reading"), F.sum)}, keys=["signalName", "plant", "line"])
 
 
 # ---------------------------------------------------------------- reading statistics
@@ -374,6 +394,56 @@ def sensor_ingest_quarantine(spark: SparkSession, data_dir: str, work: str | Non
     return read_sink(spark, f"{ws}/quarantine", QUARANTINE_SCHEMA)
 
 
+CATALOG_SCHEMA = "signalKey STRING, signalName STRING, dataType STRING, plant STRING, line STRING"
+HISTORY_KEYS = ["signal_key", "signalName", "plant", "line", "event_time"]
+REJECT_SCHEMA = "topic STRING, partition INT, offset BIGINT, raw_value STRING"
+UNREGISTERED_SCHEMA = "signal_key STRING, event_time TIMESTAMP, reading INT, first_arrival TIMESTAMP"
+
+
+def _history_handler(catalog: DataFrame, ws: str):
+    """Merge a batch's measurements into the history, and set aside what cannot go there."""
+
+    def one_row_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*HISTORY_KEYS).agg(F.max("reading").alias("reading"), F.min("first_arrival").alias("first_arrival"),
+                                               F.min("loaded_at").alias("loaded_at"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = S.measurements(S.decode_readings(batch))
+        placed = enrich(found, catalog, found["signal_key"] == catalog["signalKey"], "left").persist()
+        try:
+            known = placed.where(F.col("signalKey").isNotNull()).drop("signalKey", "dataType")
+            merge.merge_parts(with_processing_time(known, "loaded_at"), batch_id, f"{ws}/history", utc_date("event_time"), one_row_each)
+            strange = placed.where(F.col("signalKey").isNull()).select(*found.columns)
+            sinks.write_batch(strange, batch_id, f"{ws}/unregistered")
+        finally:
+            placed.unpersist()
+        sinks.write_batch(S.without_reading(batch), batch_id, f"{ws}/rejected")
+
+    return handle
+
+
+def load_sensor_history(spark: SparkSession, data_dir: str, catalog_path: str, work: str | None = None) -> DataFrame:
+    """All measurements with their catalogue fields, in a table with one part per day.
+
+    The catalogue is read from JSON documents. A measurement is a signal's value
+    at one time, however often and on whatever topic it was sent. A batch rewrites
+    only the days that it has measurements of, and one that is loaded again
+    changes nothing. Records without a usable reading and measurements of
+    unregistered signals are kept apart; see `read_set_aside`.
+    """
+    ws = workspace(spark, "sensor_history_load", work)
+    with cached(load_lookup(spark, catalog_path, CATALOG_SCHEMA)) as catalog:
+        drain_with(stream(spark, data_dir, "sensor_messages"), _history_handler(catalog, ws), f"{ws}/checkpoint")
+    history = merge.read_current(spark, f"{ws}/history")
+    return history.select(utc_date("event_time").alias("day"), "signal_key", "signalName", "plant", "line", "event_time",
+                          "reading", "first_arrival", "loaded_at")
+
+
+def read_set_aside(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]:
+    """Unusable records and measurements of unregistered signals of the loads in workspace ``work``."""
+    return read_sink(spark, f"{work}/rejected", REJECT_SCHEMA), read_sink(spark, f"{work}/unregistered", UNREGISTERED_SCHEMA)
+
+
 # ---------------------------------------------------------------- republish and land
 
 ENRICHED_TOPIC = "enriched_readings"
@@ -388,8 +458,8 @@ def sensor_topic_enrichment(spark: SparkSession, data_dir: str, work: str | None
     """
     ws = workspace(spark, "sensor_topic_enrichment", work)
     readings = S.decode_with_raw_time(stream(spark, data_dir, "sensor_messages"))
-    messages = S.enriched_messages(readings, _catalog(spark, data_dir))
-    return emit_messages(messages, ws, ENRICHED_TOPIC, servers)
+    with cached(_catalog(spark, data_dir)) as catalog:
+        return emit_messages(S.enriched_messages(readings, catalog), ws, ENRICHED_TOPIC, servers)
 
 
 def sensor_message_landing(spark: SparkSession, data_dir: str, work: str | None = None, runs: int = 2) -> DataFrame:

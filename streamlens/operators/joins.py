@@ -18,12 +18,11 @@ BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = True) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = False) -> DataFrame:
     """Hint a broadcast of a batch lookup when its rows and bytes allow.
 
-    With ``cache`` the lookup is read once and kept, so every micro-batch of
-    a stream joins the same snapshot. Lookups built inside a micro-batch
-    handler pass ``cache=False`` so that nothing stays cached per batch.
+    With ``cache`` the lookup is read once and stays cached; whoever asks for it
+    has to release it. Streams hold theirs with `jobs.common.cached` instead.
     """
     frame = lookup.cache() if cache else lookup
     text_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
@@ -32,7 +31,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, ca
 
 
 def enrich(stream: DataFrame, lookup: DataFrame, on: Column | str | Sequence[str],
-           how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, cache: bool = True) -> DataFrame:
+           how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, cache: bool = False) -> DataFrame:
     """Join rows (batch or stream) to a static lookup.
 
     Inner by default: rows without a lookup match drop out, and a key that
@@ -60,19 +59,25 @@ def join_within(
     upper: str,
     left_delay: str | None = None,
     right_delay: str | None = None,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Equi-join where ``right_ts + lower <= left_ts <= right_ts + upper``.
 
     Both ends are inclusive. With watermark delays on both sides Spark can
     drop join state once no future row can match. Key columns of the left
-    side are kept; the right side's copies are dropped.
+    side are kept; the right side's copies are dropped. Rows also meet by time
+    bucket, a right row in each bucket that its interval touches, so that a busy
+    key is not joined by one task.
     """
     lft = left.withWatermark(left_ts, left_delay) if left_delay else left
     rgt = right.withWatermark(right_ts, right_delay) if right_delay else right
-    lft, rgt = lft.alias("l"), rgt.alias("r")
-    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
+    bucket = lambda ts: F.floor(F.unix_seconds(ts) / bucket_seconds)
+    first, last = (bucket(F.col(right_ts) + F.expr(f"INTERVAL {end}")) for end in (lower, upper))
+    lft = lft.withColumn("_bucket", bucket(F.col(left_ts))).alias("l")
+    rgt = rgt.withColumn("_bucket", F.explode(F.sequence(first, last))).alias("r")
+    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in [*keys, "_bucket"]]
     lts, rts = F.col(f"l.{left_ts}"), F.col(f"r.{right_ts}")
     cond.append(lts >= rts + F.expr(f"INTERVAL {lower}"))
     cond.append(lts <= rts + F.expr(f"INTERVAL {upper}"))
     joined = lft.join(rgt, cond, "inner")
-    return joined.select("l.*", *[F.col(f"r.{c}") for c in right.columns if c not in keys])
+    return joined.select(*[F.col(f"l.{c}") for c in left.columns], *[F.col(f"r.{c}") for c in right.columns if c not in keys])

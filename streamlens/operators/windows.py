@@ -11,11 +11,13 @@ that a watermark of ``max(ts) - delay`` has closed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Combine = Callable[[Column], Column]
+
 
 def windowed(
     df: DataFrame,
@@ -41,6 +43,23 @@ def windowed(
     )
 
 
+def sliding_from_panes(df: DataFrame, ts: str, size: int, slide: int, values: dict[str, tuple[Column, Combine]],
+                       keys: Sequence[str] = ()) -> DataFrame:
+    """Aggregates per window of ``size`` seconds that starts every ``slide`` seconds.
+
+    Rows are aggregated once, into panes as long as the slide; only panes are
+    then put into each of the windows that hold them. ``values`` gives, for each
+    result, the aggregate of a pane's rows and the one that combines panes.
+    ``size`` is a multiple of ``slide``.
+    """
+    panes = windowed(df, ts, f"{slide} seconds", [value.alias(name) for name, (value, _) in values.items()], keys)
+    starts = F.array(*[F.col("window_start") - F.make_dt_interval(secs=F.lit(back)) for back in range(0, size, slide)])
+    spread = panes.drop("window_end").withColumn("window_start", F.explode(starts))
+    out = spread.groupBy("window_start", *keys).agg(*[combine(F.col(name)).alias(name) for name, (_, combine) in values.items()])
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(size))
+    return out.select("window_start", end.alias("window_end"), *keys, *values)
+
+
 def final_windows(windows: DataFrame, rows: DataFrame, ts: str, delay_seconds: float) -> DataFrame:
     """Keep windows whose end is at or before ``max(ts) - delay``.
 

@@ -61,6 +61,27 @@ def decode_readings(records: DataFrame) -> DataFrame:
     ).select(*READING_COLUMNS[:6], to_int_truncated("raw_reading").alias("reading"), "event_time")
 
 
+def record_times(records: DataFrame, name: str = "event_time") -> DataFrame:
+    """The records with the event time of their payload, NULL without a valid one."""
+    return with_computed(records, name, event_time(object_fields(as_text("value"))[TIME_FIELD]))
+
+
+def without_reading(records: DataFrame) -> DataFrame:
+    """Records that give no reading with a value and a time, and their text."""
+    fields = F.col("_f")
+    usable = event_time(fields[TIME_FIELD]).isNotNull() & F.exists(
+        F.map_values(signal_fields(fields)), lambda v: to_int_truncated(v).isNotNull())
+    parsed = with_computed(records, "_f", object_fields(as_text("value")))
+    return parsed.where(~F.coalesce(usable, F.lit(False))).select(
+        "topic", "partition", "offset", as_text("value").alias("raw_value"))
+
+
+def measurements(readings: DataFrame) -> DataFrame:
+    """One row per signal and event time: the greatest reading and the first arrival."""
+    return usable_readings(readings).groupBy("signal_key", "event_time").agg(
+        F.max("reading").alias("reading"), F.min("arrival_time").alias("first_arrival"))
+
+
 def usable_readings(readings: DataFrame) -> DataFrame:
     """Readings with both a value and an event time."""
     return readings.where(F.col("reading").isNotNull() & F.col("event_time").isNotNull())

@@ -44,7 +44,7 @@ def tail_catalog_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def load_lookup(spark: SparkSession, source: DataFrame | str, schema, column: str | None = None) -> DataFrame:
-    """A cached lookup table from JSON documents.
+    """A lookup table from JSON documents, each one object or a list of them.
 
     ``source`` is a path of JSON files, or a frame whose ``column`` holds one
     JSON document per row (for example configuration shipped as text).
@@ -52,7 +52,5 @@ def load_lookup(spark: SparkSession, source: DataFrame | str, schema, column: st
     from pyspark.sql import functions as F
 
     if isinstance(source, str):
-        lookup = spark.read.schema(schema).option("multiLine", "true").json(source)
-    else:
-        lookup = source.select(F.from_json(F.col(column), schema).alias("_d")).select("_d.*")
-    return lookup.cache()
+        return spark.read.schema(schema).option("multiLine", "true").json(source)
+    return source.select(F.from_json(F.col(column), schema).alias("_d")).select("_d.*")

@@ -194,3 +194,25 @@ def test_session_option_bounds_micro_batches(spark, scratch):
         spark.conf.unset(MAX_FILES_SETTING)
     rows = sinks.read_batches(spark, f"{scratch}/out").collect()
     assert sorted(r.n for r in rows) == [0, 1, 2] and len({r.batch_id for r in rows}) == 3
+
+
+def test_alerts_are_the_same_in_any_number_of_batches(spark, sf001):
+    from streamlens.jobs import sensors
+
+    whole = sensors.sensor_alerts(spark, sf001)
+    sliced = sensors.sensor_alerts(spark, sf001, slices=6)
+    assert whole.count() > 0 and whole.exceptAll(sliced).count() == 0 and sliced.exceptAll(whole).count() == 0
+
+
+def test_merge_rewrites_only_touched_parts(spark, scratch):
+    def files():
+        parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{scratch}/t/rows")
+        return {r.path for r in parts.select("path").collect()}
+
+    rows = [(f"k{i}", 1) for i in range(500)]
+    merge.merge_batch(spark.createDataFrame(rows, "k STRING, r INT"), 0, f"{scratch}/t", ["k"], ["r"])
+    before = files()
+    for batch_id in (1, 2, 3):
+        merge.merge_batch(spark.createDataFrame([("k7", batch_id)], "k STRING, r INT"), batch_id, f"{scratch}/t", ["k"], ["r"])
+        assert len(before - files()) <= 1 and len(files() - before) <= 2
+    assert {r.k: r.r for r in merge.read_current(spark, f"{scratch}/t").collect()} == dict(rows) | {"k7": 3}
