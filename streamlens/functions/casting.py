@@ -43,11 +43,6 @@ def to_int_truncated(col: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int")))
 
 
-def is_int_convertible(col: Column | str) -> Column:
-    """True when `to_int_truncated` yields a value."""
-    return to_int_truncated(col).isNotNull()
-
-
 def _as_utc(text: Column) -> Column:
     return F.concat(text, F.lit("Z")).try_cast("timestamp")
 

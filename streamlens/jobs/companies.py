@@ -19,8 +19,10 @@ from streamlens.jobs.common import emit_messages, read_sink, stream, table, work
 from streamlens.operators.asof import join_latest
 from streamlens.operators.joins import join_streams, join_within
 from streamlens.operators.ordered import keyed_lag, time_bucket
+from streamlens.operators.reshape import project_sql
 from streamlens.operators.windows import windowed
 from streamlens.plans import companies as C
+from streamlens.sources.files import read_lines_stream
 from streamlens.sources.topics import select_topic_pattern, select_topics
 from streamlens.streaming import merge, sinks
 from streamlens.streaming.runner import (
@@ -56,6 +58,14 @@ def follower_lines_ingest(spark: SparkSession, data_dir: str, work: str | None =
     return read_sink(spark, f"{ws}/rows", rows.schema)
 
 
+def ingest_follower_files(spark: SparkSession, path: str, work: str) -> DataFrame:
+    """`follower_lines_ingest` over landed text files, one folder ``file_name=...`` for each."""
+    lines = read_lines_stream(spark, path, "value STRING, file_name STRING")
+    rows = C.follower_rows(lines)
+    drain_with(rows, sinks.batch_writer(f"{work}/rows"), f"{work}/checkpoint", output_mode="update")
+    return read_sink(spark, f"{work}/rows", rows.schema)
+
+
 def hire_lines_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Typed hire rows from landed lines, appended to a Parquet folder."""
     ws = workspace(spark, "hire_lines_ingest", work)
@@ -108,7 +118,21 @@ def company_window_avg(spark: SparkSession, data_dir: str, work: str | None = No
     return read_sink(spark, f"{ws}/means", means.schema)
 
 
+def late_follower_files(spark: SparkSession, path: str) -> DataFrame:
+    """`late_follower_windows` over landed text files.
+
+    Folders name each file and its arrival: ``arrived=<microseconds>/file_name=...``.
+    """
+    lines = spark.read.schema("value STRING, arrived LONG, file_name STRING").option("lineSep", "\n").text(path)
+    return late_windows(lines.withColumn("arrival_ts", F.timestamp_micros("arrived")))
+
+
 def late_follower_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`late_windows` of the stored follower lines."""
+    return late_windows(table(spark, data_dir, "follower_lines"))
+
+
+def late_windows(lines: DataFrame) -> DataFrame:
     """Per-minute follower means as if landed files were taken one by one.
 
     Files count in order of arrival time and name. A file's watermark is one
@@ -118,7 +142,6 @@ def late_follower_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     each window the result gives the mean and number of the lines it counted,
     and the lines dropped as too late.
     """
-    lines = table(spark, data_dir, "follower_lines")
     rows = C.follower_rows(lines, keep=("file_name", "arrival_ts")).where(F.col("ts").isNotNull())
     # One row per file is ordered, never the lines.
     files = rows.groupBy("file_name").agg(F.min("arrival_ts").alias("arrival_ts"), F.max("ts").alias("latest"))
@@ -335,7 +358,7 @@ def topic_relay(spark: SparkSession, data_dir: str, work: str | None = None,
     """
     ws = workspace(spark, "topic_relay", work)
     records = select_topic_pattern(stream(spark, data_dir, "company_messages"), TOPIC_PATTERN)
-    return emit_messages(records.select(as_text("value").alias("value")), ws, RELAY_TOPIC, servers)
+    return emit_messages(project_sql(records, "CAST(value AS STRING) AS value"), ws, RELAY_TOPIC, servers)
 
 
 RESHAPE_TOPIC = "output"

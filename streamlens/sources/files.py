@@ -13,23 +13,14 @@ def read_json_stream(spark: SparkSession, path: str, schema: StructType | str, *
     return spark.readStream.schema(schema).options(mode="PERMISSIVE", **options).json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    return spark.read.schema(schema).options(mode="PERMISSIVE", **options).json(path)
-
-
-def read_csv_stream(spark: SparkSession, path: str, schema: StructType | str, header: bool = True, **options) -> DataFrame:
-    """CSV files as they land, every file with a header row."""
-    return spark.readStream.schema(schema).options(header=str(header).lower(), **options).csv(path)
-
-
 def read_csv(spark: SparkSession, path: str, header: bool = True, **options) -> DataFrame:
     """Batch CSV scan without type inference: every column is text."""
     return spark.read.options(header=str(header).lower(), inferSchema="false", **options).csv(path)
 
 
-def read_lines_stream(spark: SparkSession, path: str, **options) -> DataFrame:
-    """One ``value`` string per line of every landed text file."""
-    return spark.readStream.options(**options).text(path)
+def read_lines_stream(spark: SparkSession, path: str, schema: StructType | str = "value STRING") -> DataFrame:
+    """One ``value`` string per line of every landed text file, with the columns that its folders name."""
+    return spark.readStream.schema(schema).option("lineSep", "\n").text(path)
 
 
 def read_rate(spark: SparkSession, rows_per_second: int, micro_batch: bool = False, num_partitions: int | None = None) -> DataFrame:
