@@ -66,7 +66,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict per document."""
-    return quality_verdicts(read_table(spark, data_dir, "documents"))
+    return quality_verdicts(read_table(spark, data_dir, "documents"), language="lang")
 
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:

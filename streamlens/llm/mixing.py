@@ -15,12 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SWEEPS = 6
+#: Raking ends when no marginal is off by more than this share, or after this many sweeps
+#: (some targets cannot all be met).
+CLOSE, SWEEPS = 0.001, 40
 #: Cells (under 200 bytes each) that are sent to every executor at most; with
 #: more of them documents and cells meet in a shuffle.
 BROADCAST_CELLS = 100_000
-#: Candidate scales between weights and probabilities, from 2^-20 to 2^20.
-SCALES = [2.0 ** (i / 4) for i in range(-80, 81)]
+#: Scales between weights and probabilities that are tried at once.
+SCALES = 64
 
 
 def text_measures(topics: int = 8):
@@ -51,6 +53,12 @@ def tempered_targets(cells: DataFrame, by: str, power: float) -> DataFrame:
     return cells.groupBy(by).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
 
 
+def given_targets(cells: DataFrame, by: str, weights: Mapping[str | None, float]) -> DataFrame:
+    """Target frame from weights by value; values that are not named get none."""
+    return cells.sparkSession.createDataFrame([(value, float(weight)) for value, weight in weights.items() if weight > 0],
+                                              f"{by} string, target double")
+
+
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = SWEEPS) -> DataFrame:
     """``cells`` (the target columns, tokens) with the ``weight`` of a token.
 
@@ -66,19 +74,37 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = SWEEP
         raked = raked.join(goals, raked[by].eqNullSafe(goals["_by"]), "left").drop("_by")
     for _ in range(sweeps):
         for by in targets:
-            raked = raked.withColumn("_now", F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(by)))
-            raked = raked.withColumn("weight", F.when(F.col("_now") > 0, F.coalesce(
-                F.col("weight") * F.col(f"_goal_{by}") / F.col("_now"), F.lit(0.0))).otherwise(0.0))
-    return raked.select(*cells.columns, "weight").checkpoint()
+            now = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(by))
+            raked = raked.withColumn(f"_now_{by}", now).withColumn("weight", F.when(F.col(f"_now_{by}") > 0, F.coalesce(
+                F.col("weight") * F.col(f"_goal_{by}") / F.col(f"_now_{by}"), F.lit(0.0))).otherwise(0.0))
+        raked = raked.checkpoint()
+        # What each marginal was before its own turn tells how far it had drifted.
+        off = [F.max(F.when(F.col("weight") > 0, F.abs(F.col(f"_now_{by}") / F.col(f"_goal_{by}") - 1))) for by in targets]
+        if max((x or 0 for x in raked.agg(*off).first()), default=0) <= CLOSE:
+            break
+    return raked.select(*cells.columns, "weight")
+
+
+def _scale(raked: DataFrame, wanted: float) -> float:
+    """The factor on weights with which ``wanted`` tokens are drawn; probabilities end at 1."""
+    low, high = 2.0 ** -40, 2.0 ** 40
+    while high / low > 1.0001:
+        tried = [low * (high / low) ** (i / SCALES) for i in range(SCALES + 1)]
+        drawn = raked.agg(*[F.sum(F.least(F.lit(1.0), F.col("weight") * s) * F.col("tokens")) for s in tried]).first()
+        place = next((i for i, tokens in enumerate(drawn) if (tokens or 0) >= wanted), SCALES)
+        low, high = tried[max(place - 1, 0)], tried[max(place, 1)]
+    return high
 
 
 def mix(docs: DataFrame, marginals: Sequence[str], keep: float = 0.5, power: float = 0.7, text: str = "text",
-        key: str = "doc_id", seed: int = 11) -> DataFrame:
+        key: str = "doc_id", seed: int = 11, targets: Mapping[str, Mapping[str | None, float]] | None = None) -> DataFrame:
     """A sample of the documents whose tokens follow the target marginals.
 
     About ``keep`` of all tokens are drawn. A marginal is a column of ``docs``
-    or ``topic``, which is taken from the text; its targets are the present
-    token shares raised to ``power``, which gives small sources more room.
+    or ``topic``, which is taken from the text. ``targets`` gives weights by
+    value for some marginals; values that it leaves out are not drawn. The others
+    aim at the present token shares raised to ``power``, which gives small
+    sources more room.
     Columns stay, and the document's ``sampling_probability`` is added. NULL is
     a value of its own. Texts without words count as one token. The draw
     depends on key, text and seed only, so repeated rows go or stay together.
@@ -89,11 +115,11 @@ def mix(docs: DataFrame, marginals: Sequence[str], keep: float = 0.5, power: flo
               .alias(f"_by_{i}") for i, by in enumerate(marginals)]
     names = [f"_by_{i}" for i in range(len(marginals))]
     cells = placed.select(*values, "_measures.tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    raked = rake(cells, {by: tempered_targets(cells, by, power) for by in names})
+    given = targets or {}
+    raked = rake(cells, {name: given_targets(cells, name, given[by]) if by in given else tempered_targets(cells, name, power)
+                         for by, name in zip(marginals, names)})
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    drawn = raked.agg(*[F.sum(F.least(F.lit(1.0), F.col("weight") * s) * F.col("tokens")).alias(f"s{i}")
-                        for i, s in enumerate(SCALES)]).first()
-    scale = next((s for i, s in enumerate(SCALES) if (drawn[i] or 0) >= keep * total), SCALES[-1])
+    scale = _scale(raked, keep * total)
     chance = raked.select(*[F.col(n).alias(f"{n}_cell") for n in names],
                           F.least(F.lit(1.0), F.col("weight") * scale).alias("sampling_probability"))
     if cells.count() <= BROADCAST_CELLS:

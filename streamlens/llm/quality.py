@@ -15,13 +15,13 @@ from streamlens.llm.columns import covered_length, let, space_words
 
 REPEAT_WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for it was with as on be at by this "
-    "der die und das den nicht von mit ist des "
-    "le les et une est que dans pour du "
-    "el los las y en por con para del se de la"
-).split()
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that for it was with as on be at by this",
+    "de": "der die und das den nicht von mit ist des",
+    "fr": "le les et une est que dans pour du de la",
+    "es": "el los las y en por con para del se de la que",
+}
 
 
 @dataclass(frozen=True)
@@ -66,9 +66,8 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) <= REPEAT_WINDOW, none).otherwise(repeated)
 
 
-def _measures(text: Column, words: Column) -> Column:
+def _measures(text: Column, words: Column, stop: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
     count = lambda column: column.cast("long")
     return F.struct(
         count(F.size(words)).alias("n_words"),
@@ -79,21 +78,25 @@ def _measures(text: Column, words: Column) -> Column:
             count(F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))).alias("lines"),
         _repeated_words(words).alias("n_repeat_words"),
         count(F.length(F.regexp_replace(text, r"\P{Lu}+", ""))).alias("n_upper"),
-        count(F.size(F.filter(words, lambda w: F.array_contains(stop, F.lower(w))))).alias("n_stop"))
+        F.when(stop.isNotNull(), count(F.size(F.filter(words, lambda w: F.array_contains(stop, F.lower(w)))))).alias("n_stop"))
 
 
-def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
-                     key: str = "doc_id") -> DataFrame:
+def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", key: str = "doc_id",
+                     language: str | None = None, stop_words: dict[str, str] = STOP_WORDS) -> DataFrame:
     """One row per input row: its measures, the rules it breaks and a verdict.
 
     The base rule fails texts of under 10 words, and texts with over a fifth
     of their words in repeated 5-word windows; the table adds its own ranges.
-    NULL and empty texts have no words and fail the base rule. Repeated rows
-    are judged one by one, and columns other than ``key`` and ``text`` are
-    not read, so their names cannot clash.
+    NULL and empty texts have no words and fail the base rule. The rule on stop
+    words holds for texts whose ``language`` column names a list; without that
+    column it is not applied. Repeated rows are judged one by one, and other
+    columns are not read, so their names cannot clash.
     """
+    stop = F.lit(None).cast("array<string>")
+    for name, listed in stop_words.items() if language else ():
+        stop = F.when(F.col(language) == name, F.array(*[F.lit(word) for word in listed.split()])).otherwise(stop)
     body = F.coalesce(F.col(text), F.lit(""))
-    measured = docs.select(F.col(key), let(space_words(body), lambda words: _measures(body, words)).alias("m"))
+    measured = docs.select(F.col(key), let(space_words(body), lambda words: _measures(body, words, stop)).alias("m"))
     m = F.col("m")
     words = F.greatest(m["n_words"], F.lit(1))
     values = {
@@ -117,5 +120,4 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str
     return measured.select(
         key, m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
         m["lines"]["n_dup_lines"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
-        base.alias("base_failed"), failed.alias("broken_rules"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+        base.alias("base_failed"), (~base & (F.size(failed) == 0)).alias("kept"), failed.alias("broken_rules"))

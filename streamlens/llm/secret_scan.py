@@ -51,24 +51,25 @@ ALLOWED = (
 SPAN = "array<struct<start:int,end:int>>"
 
 
-def _spans(text: Column, found: Column, matched, keep=None, lead=None) -> Column:
-    """Code-point spans of the leftmost non-overlapping matches in ``found``.
+def _spans(text: Column, pattern: str, found: Column, matched, keep=None) -> Column:
+    """Code-point spans of ``found``, all leftmost non-overlapping matches of ``pattern``.
 
-    Each match begins at the first place, after the previous match, where its
-    string occurs: at any earlier place the pattern would have matched too.
+    The lengths of what lies between the matches give their places, so the text
+    is read twice, however many matches it has.
     """
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    gaps = F.slice(F.transform(F.split(text, pattern), F.length), 1, F.size(found))
+    placed = F.zip_with(found, gaps, lambda match, gap: F.struct(
+        gap.alias("gap"), F.length(matched(match)).alias("length"), (keep(match) if keep else F.lit(True)).alias("keep")))
 
     def step(done: Column, match: Column) -> Column:
-        place = F.call_function("locate", matched(match), text, done["at"] + 1) - 1
-        return let(place, lambda start: F.struct(
-            (start + F.length(matched(match))).alias("at"),
-            F.when(keep(match) if keep else F.lit(True), F.concat(done["spans"], F.array(F.struct(
-                start.alias("start"), (start + F.length(matched(match))).alias("end")))))
-            .otherwise(done["spans"]).alias("spans")))
+        start = done["at"] + match["gap"]
+        end = start + match["length"]
+        span = F.array(F.struct(start.alias("start"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(match["keep"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
     return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(
-        F.aggregate(found, begin, step, lambda done: done["spans"]))
+        F.aggregate(placed, begin, step, lambda done: done["spans"]))
 
 
 def window_entropy(string: Column, window: int) -> Column:
@@ -102,7 +103,7 @@ def _dense_spans(text: Column, kind: CharClass, allowed: tuple[str, ...]) -> Col
         return let(left, lambda rest: rest.rlike(kind.must_have) & (window_entropy(rest, kind.window) >= kind.bits))
 
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-               lambda found: _spans(text, found, lambda match: match, secret))
+               lambda found: _spans(text, kind.pattern, found, lambda match: match, secret))
 
 
 def _labelled(spans: Column, kind: int) -> Column:
@@ -137,9 +138,9 @@ def secret_spans(docs: DataFrame, classes: tuple[CharClass, ...] = CLASSES, allo
     assigned = let(F.arrays_zip(
         F.regexp_extract_all(body, F.lit(ASSIGNMENT), F.lit(0)).alias("whole"),
         F.regexp_extract_all(body, F.lit(ASSIGNMENT), F.lit(1)).alias("value")),
-        lambda found: _spans(body, found, lambda m: m["whole"], lambda m: F.length(m["value"]) >= 8))
+        lambda found: _spans(body, ASSIGNMENT, found, lambda m: m["whole"], lambda m: F.length(m["value"]) >= 8))
     simple = lambda pattern: let(F.regexp_extract_all(body, F.lit(pattern), F.lit(0)),
-                                 lambda found: _spans(body, found, lambda match: match))
+                                 lambda found: _spans(body, pattern, found, lambda match: match))
     found = docs.select(
         F.col(key), assigned.alias("assign"), simple(ACCESS_KEY).alias("access"), simple(HEX_RUN).alias("hex"),
         *[_dense_spans(body, kind, allowed).alias(f"dense{i}") for i, kind in enumerate(classes)])
