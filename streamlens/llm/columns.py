@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
@@ -39,3 +41,27 @@ def covered_length(spans: Column) -> Column:
                         F.greatest(done["end"], span["end"].cast("long")).alias("end"))
 
     return F.aggregate(spans, F.struct(zero.alias("covered"), zero.alias("end")), add, lambda done: done["covered"])
+
+
+#: Slots of the table that `maybe_listed` sends to all tasks: half a megabyte.
+LISTED_SLOTS = 1 << 22
+
+
+def maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``listed``.
+
+    Goes before a join that would move every row to keep a few. Keys are hashed to
+    a table of fixed size, so no listed key is lost; the more keys there are, the
+    more others pass, up to all of them.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(LISTED_SLOTS))
+    used = np.zeros(LISTED_SLOTS, bool)
+    used[listed.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    bits = rows.sparkSession.sparkContext.broadcast(np.packbits(used))
+
+    @F.pandas_udf("boolean")
+    def found(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy(np.int64)
+        return pd.Series((bits.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return rows.where(found(slot))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.jobs.common import materialize
+from streamlens.llm.columns import maybe_listed
 from streamlens.llm.components import connected_components
 
 #: Slots that count shingles to tell common from rare ones. Any order of the
@@ -161,7 +162,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     """
     pairs = materialize(pairs, "similar-pairs")
     paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "paired-documents")
-    held = materialize(texts.join(paired, "doc", "left_semi"), "paired-texts")
+    held = materialize(maybe_listed(texts, paired, "doc").join(paired, "doc", "left_semi"), "paired-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text, second = None, np.zeros(0, np.uint64)
