@@ -47,21 +47,21 @@ def covered_length(spans: Column) -> Column:
 LISTED_SLOTS = 1 << 22
 
 
-def maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in ``listed``.
+def maybe_listed(listed: DataFrame, *keys: Column | str) -> Column:
+    """A condition on the columns ``keys``: false only where no row of ``listed`` has the same.
 
-    Goes before a join that would move every row to keep a few. Keys are hashed to
-    a table of fixed size, so no listed key is lost; the more keys there are, the
-    more others pass, up to all of them.
+    ``listed`` has the keys alone, in the same order. The condition saves moving
+    every row to a join that concerns a few. Keys are hashed to a table of fixed
+    size, so no listed one is lost; the more there are, the more others pass.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(LISTED_SLOTS))
+    slot = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(LISTED_SLOTS))
     used = np.zeros(LISTED_SLOTS, bool)
-    used[listed.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    bits = rows.sparkSession.sparkContext.broadcast(np.packbits(used))
+    used[listed.select(slot(listed.columns).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    bits = listed.sparkSession.sparkContext.broadcast(np.packbits(used))
 
     @F.pandas_udf("boolean")
     def found(slots: pd.Series) -> pd.Series:
         at = slots.to_numpy(np.int64)
         return pd.Series((bits.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
 
-    return rows.where(found(slot))
+    return found(slot(keys))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.columns import let
+from streamlens.llm.columns import let, maybe_listed
 
 
 def _between(lines: Column, begin: Column, end: Column) -> Column:
@@ -62,9 +62,10 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
         .where("first != last").select("hash", "first")
     )
     marks = pairs.join(repeated, "hash").groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash")).agg(
-        F.collect_set(F.struct("begin", "end", "hash", (place == F.col("first")).alias("is_first"))).alias("marks"))
+        F.collect_set(F.struct("begin", "end", "hash", (place == F.col("first")).alias("is_first"))).alias("marks")).checkpoint()
     # Only repeated lines go on with their text; each pair is compared with its first occurrence.
-    marked = narrow.join(marks, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_text_hash")))
+    concerned = narrow.where(maybe_listed(marks.select("_doc", "_text_hash"), "doc", "text_hash"))
+    marked = concerned.join(marks, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_text_hash")))
     found = marked.select("doc", "text_hash", F.inline(let(F.split("body", "\n"), lambda lines: F.transform(
         "marks", lambda m: F.struct(m["begin"].alias("begin"), m["end"].alias("end"), m["hash"].alias("hash"),
                                     m["is_first"].alias("is_first"),
@@ -72,9 +73,13 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     firsts = found.where("is_first").select("hash", F.col("lines").alias("first_lines")).dropDuplicates(["hash"])
     copies = found.where("not is_first").join(firsts, "hash").where("lines = first_lines")
     cuts = copies.groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash")).agg(
-        F.collect_set(F.struct("begin", "end")).alias("_cuts"))
+        F.collect_set(F.struct("begin", "end")).alias("_cuts")).checkpoint()
+    # Documents that certainly lose nothing stay where they are.
+    flagged = own.withColumn("_may_lose", maybe_listed(cuts.select("_doc", "_text_hash"), F.col(key), F.xxhash64(text)))
+    whole = flagged.where("not _may_lose").drop("_may_lose").withColumn("removed_lines", F.lit(0).cast("long"))
+    own = flagged.where("_may_lose").drop("_may_lose")
     joined = own.join(cuts, own[key].eqNullSafe(cuts["_doc"]) & (F.xxhash64(own[text]) == cuts["_text_hash"]), "left")
     cut = joined.withColumn("_left", F.when(F.col("_cuts").isNotNull(), _without(own[text], F.col("_cuts"))))
-    return cut.select(
+    return whole.unionByName(cut.select(
         *[F.coalesce("_left.text", own[c]).alias(c) if c == text else own[c] for c in own.columns],
-        F.coalesce("_left.lines", F.lit(0).cast("long")).alias("removed_lines"))
+        F.coalesce("_left.lines", F.lit(0).cast("long")).alias("removed_lines")))
