@@ -4,6 +4,8 @@ A model counts 4-character grams, each packed into one 64-bit integer, over
 all the text of a label. Lower orders follow from the distinct grams. Keys and
 log-probabilities lie in sorted arrays that binary search reads. One table
 holds the grams of all labels, so a text is looked up once for all of them.
+Where the grams are too many for a task to hold, `StoredModels` keeps the same
+numbers in tables, and texts are scored by joining their grams with these.
 """
 
 from __future__ import annotations
@@ -13,13 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Most grams kept in one model, the most frequent first: about 24 MB for four
-#: labels. Rarer grams are scored by their lower orders.
+#: Most grams that are sent to every task, about 24 MB for four labels.
 MAX_GRAMS = 1_000_000
 #: Characters handled at once inside a task, besides a longer single text.
 CHUNK_CHARS = 1_000_000
@@ -161,10 +162,76 @@ class CharModels:
         return out, letters
 
 
-def train(labelled: DataFrame, letters_only: bool, max_grams: int = MAX_GRAMS) -> CharModels | None:
+def _last(column: str, order: int) -> Column:
+    """The last ``order`` characters of packed grams."""
+    return F.col(column).bitwiseAND(F.lit((1 << 16 * order) - 1 if order < ORDER else -1))
+
+
+class StoredModels:
+    """The models of `CharModels` as tables, for any number of grams."""
+
+    def __init__(self, counts: DataFrame, letters_only: bool) -> None:
+        self.letters_only = letters_only
+        self.labels = sorted(row.label for row in counts.select("label").distinct().collect())
+        level = counts.select("label", F.col("gram").alias("key"), "n")
+        levels = [level]
+        for order in range(ORDER - 1, 0, -1):
+            level = level.groupBy("label", _last("key", order).alias("key")).agg(F.count("*").alias("n"))
+            levels.append(level)
+        self.tables: list[tuple[int, DataFrame, DataFrame]] = []
+        for order, level in enumerate(reversed(levels), 1):
+            level = level.withColumn("context", F.shiftrightunsigned("key", 16))
+            spare = level.groupBy("label", "context").agg(
+                F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("spare"))
+            level = level.join(spare, ["label", "context"])
+            if order == 1:
+                level = level.withColumn("below", F.lit(1 / 65536))
+            else:
+                below = self.tables[0][1].select("label", F.col("key").alias("lower"), F.col("p").alias("below"))
+                level = level.withColumn("lower", _last("key", order - 1)).join(below, ["label", "lower"])
+            p = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total") + F.col("spare") * F.col("below")
+            self.tables.insert(0, (order, level.select("label", "key", p.alias("p")).checkpoint(),
+                                   spare.select("label", "context", "spare").checkpoint()))
+
+    def _log_probabilities(self, grams: DataFrame) -> DataFrame:
+        """(gram, logs): each gram's log-probability under every label, in their order."""
+        left = grams.select("gram", F.explode(F.array(*[F.lit(label) for label in self.labels])).alias("label"),
+                            F.lit(0.0).alias("log"), F.lit(False).alias("found"))
+        for order, known, spare in self.tables:
+            left = left.withColumns({"key": _last("gram", order)}).withColumn("context", F.shiftrightunsigned("key", 16))
+            left = left.join(known, ["label", "key"], "left").join(spare, ["label", "context"], "left").select(
+                "gram", "label", (F.col("found") | F.col("p").isNotNull()).alias("found"), F.when(F.col("found"), F.col("log"))
+                .otherwise(F.col("log") + F.coalesce(F.log("p"), F.log("spare"), F.lit(0.0))).alias("log"))
+        log = F.col("log") + F.when(F.col("found"), 0.0).otherwise(float(np.log(1 / 65536)))
+        own = left.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("label", log.alias("log")))).alias("logs"))
+        return own.select("gram", F.col("logs.log").alias("logs"))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with text replaced by cross-entropies and letters, as `CharModels` gives them."""
+        numbered, letters_only = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint(), self.letters_only
+
+        def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for row, text in zip(batch["_row"], batch["text"].fillna("")):
+                    packed, _, letters = _grams([text], letters_only)
+                    grams, counts = np.unique(packed, return_counts=True)
+                    yield pd.DataFrame({"_row": row, "gram": grams.view(np.int64), "n": counts, "letters": letters[0]})
+
+        grams = numbered.select("_row", "text").mapInPandas(split, "_row long, gram long, n long, letters long")
+        logs = self._log_probabilities(grams.select("gram").distinct())
+        sums = [F.sum(F.col("n") * F.get("logs", F.lit(i))) for i in range(len(self.labels))]
+        scored = grams.join(logs, "gram").groupBy("_row").agg(
+            F.array(*[-total / F.sum("n") for total in sums]).alias("entropies"), F.max("letters").alias("letters"))
+        return numbered.drop("text").join(scored, "_row").drop("_row")
+
+
+def train(labelled: DataFrame, letters_only: bool, max_grams: int = MAX_GRAMS) -> CharModels | StoredModels | None:
     """Models learned from all rows of ``labelled`` (label, text); None without rows.
 
-    Only the finished table of at most ``max_grams`` grams reaches the driver.
+    Every gram counts. Up to ``max_grams`` of them pass through the driver.
     """
-    counts = gram_counts(labelled, letters_only).orderBy(F.desc("n"), "gram", "label").limit(max_grams).toPandas()
-    return CharModels(counts, letters_only) if len(counts) else None
+    counts = gram_counts(labelled, letters_only).checkpoint()
+    total = counts.count()
+    if total > max_grams:
+        return StoredModels(counts, letters_only)
+    return CharModels(counts.toPandas(), letters_only) if total else None

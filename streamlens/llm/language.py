@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.charlm import CharModels, train
+from streamlens.llm.charlm import CharModels, StoredModels, train
 
 #: Labelled texts that calibrate the score, at most (about).
 CALIBRATION_TEXTS = 5_000
@@ -26,8 +26,10 @@ USUAL_SHARE = 0.99
 LENGTH_CLASSES = 31
 
 
-def score_texts(rows: DataFrame, models: CharModels) -> DataFrame:
+def score_texts(rows: DataFrame, models: CharModels | StoredModels) -> DataFrame:
     """``rows`` (any columns, text) with text replaced by cross-entropies."""
+    if isinstance(models, StoredModels):
+        return models.score(rows)
     held = rows.sparkSession.sparkContext.broadcast(models)
     kept = [field for field in rows.schema.fields if field.name != "text"]
 
