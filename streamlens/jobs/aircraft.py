@@ -7,7 +7,7 @@ it with the same all-text schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import is_blank
@@ -131,3 +131,24 @@ def profile_csv_columns(spark: SparkSession, csv_path: str) -> DataFrame:
         F.min(F.when(present, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"))
     return counts.select("column_name", "records", "missing", "distinct_values", F.col("top.value").alias("top_value"),
                          F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_records"))
+
+
+def registry_file_changes(spark: SparkSession, csv_path: str, null_value: str = "") -> DataFrame:
+    """Every field that a landed file changes for an aircraft that an earlier file holds.
+
+    Files follow each other by name, one folder ``file_name=...`` for each. Of
+    several rows for one aircraft in a file, the one counts that
+    `aircraft_registry_merge` would keep. ``null_value`` is what the files write
+    for a missing value; if that is nothing, empty texts count as missing.
+    """
+    rows = spark.read.schema(LANDED_SCHEMA).option("header", "true").option("nullValue", null_value).csv(csv_path)
+    rows = rows.where(F.col("tailnum") != F.lit("tailnum"))
+    states = merge.latest_per_key(rows, ["tailnum", "file_name"], FIELDS[1:])
+    # One row per aircraft and file is put in order, never all rows of an aircraft.
+    in_order = Window.partitionBy("tailnum").orderBy("file_name")
+    before = states.withColumn("_before", F.lag(F.struct("file_name", *FIELDS[1:])).over(in_order)).where("_before is not null")
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"_before.{name}").alias("old_value"),
+                                F.col(name).alias("new_value")) for name in FIELDS[1:]])
+    changed = F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    return before.select("tailnum", "file_name", F.col("_before.file_name").alias("previous_file"), F.inline(changed)).select(
+        "tailnum", "file_name", "field", "previous_file", "old_value", "new_value")

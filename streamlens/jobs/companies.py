@@ -18,7 +18,7 @@ from streamlens.functions.text import is_blank, normalize_lower
 from streamlens.jobs.common import emit_messages, read_sink, stream, table, workspace
 from streamlens.operators.asof import join_latest
 from streamlens.operators.joins import join_streams, join_within
-from streamlens.operators.ordered import keyed_lag, time_bucket
+from streamlens.operators.ordered import keyed_lag, keyed_neighbors, time_bucket
 from streamlens.operators.reshape import project_sql
 from streamlens.operators.windows import windowed
 from streamlens.plans import companies as C
@@ -382,3 +382,28 @@ def company_snapshot_upsert(spark: SparkSession, data_dir: str, work: str | None
     ).select("company", "employees", "ts")
     drain_with(rows, merge.merger(f"{ws}/table", ["company"], ["ts", "employees"]), f"{ws}/checkpoint")
     return merge.read_current(spark, f"{ws}/table").select("company", "employees", "ts")
+
+
+def company_employee_history(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Periods of equal employee counts per company; the latest one is open.
+
+    Every counted time is kept in a merged table, so a late message can split,
+    shorten or extend any period, and one that comes again changes nothing. The
+    periods follow from the times at which the count differs from the one before.
+    """
+    ws = workspace(spark, "company_employee_history", work)
+    records = select_topics(stream(spark, data_dir, "company_messages"), [COMPANY_TOPIC])
+    rows = C.company_rows(records).where(
+        F.col("company").isNotNull() & F.col("employees").isNotNull() & F.col("ts").isNotNull()
+    ).select("company", "ts", "employees")
+
+    def greatest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("company", "ts").agg(F.max("employees").alias("employees"))
+
+    drain_with(rows, lambda batch, batch_id: merge.merge_parts(
+        batch, batch_id, f"{ws}/counts", merge.bucket_of(["company"]), greatest), f"{ws}/checkpoint")
+    day = time_bucket("ts", 86400)
+    counts = keyed_lag(merge.read_current(spark, f"{ws}/counts"), ["company"], [F.col("ts")], ["employees"], day)
+    changes = counts.where(~F.col("employees").eqNullSafe(F.col("prev_employees"))).select("company", "ts", "employees")
+    periods = keyed_neighbors(changes, ["company"], [F.col("ts")], ["ts"], day, previous=False, following=True)
+    return periods.select("company", F.col("ts").alias("valid_from"), F.col("next_ts").alias("valid_to"), "employees")

@@ -18,7 +18,7 @@ from streamlens.functions.casting import epoch_seconds, utc_date, utc_hour
 from streamlens.functions.json import as_text, object_fields
 from streamlens.jobs.common import cached, emit_messages, materialize, read_sink, stream, table, time_slices, workspace
 from streamlens.operators.joins import enrich
-from streamlens.operators.ordered import keyed_ewma, keyed_lag, keyed_row_number, time_bucket
+from streamlens.operators.ordered import keyed_ewma, keyed_fill_forward, keyed_lag, keyed_row_number, time_bucket
 from streamlens.operators.reshape import with_processing_time
 from streamlens.operators.windows import sliding_from_panes, windowed
 from streamlens.plans import sensors as S
@@ -174,6 +174,54 @@ def plant_line_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_incidents(spark: SparkSession, data_dir: str, quiet_seconds: int = 60) -> DataFrame:
+    """Alerts of all signals of a production line, joined to incidents.
+
+    An incident lasts while the next alerting window starts within
+    ``quiet_seconds`` of the end of the last one. It is named after the signal
+    that alerts in its first window; of several, the one furthest above.
+    """
+    group, keys = ["plant", "line"], ["_plant", "_line"]
+    alerting = _all_windows(spark, data_dir).where("is_alert").withColumns(
+        {f"_{g}": F.coalesce(F.col(g), F.lit("\u0000")) for g in group})
+    starts = alerting.select(*keys, "window_start").distinct()
+    start, day = F.col("window_start"), time_bucket("window_start", 86400)
+    # A window opens an incident if the last one is too far back; the others belong to the latest opening.
+    before = keyed_lag(starts, keys, [start], ["window_start"], day)
+    quiet = start - F.make_dt_interval(secs=F.lit(10 + quiet_seconds)) > F.col("prev_window_start")
+    opening = F.when(F.coalesce(quiet, F.lit(True)), start)
+    placed = keyed_fill_forward(before.select(*keys, "window_start", opening.alias("_opening")), keys, [start], "_opening",
+                                day, "incident_start").drop("_opening")
+    first = F.when(start == F.col("incident_start"), F.struct(
+        (-F.col("min_value")).alias("low"), F.col("signalName").isNull().alias("unnamed"), "signalName"))
+    return alerting.join(placed, [*keys, "window_start"]).groupBy(*keys, "incident_start").agg(
+        *[F.first(g).alias(g) for g in group], F.max("window_end").alias("incident_end"),
+        F.size(F.collect_set(F.struct("signalName"))).cast("long").alias("signals"), F.count(F.lit(1)).alias("alert_windows"),
+        F.min(first)["signalName"].alias("first_signal"),
+    ).select(*group, "incident_start", "incident_end", "signals", "alert_windows", "first_signal")
+
+
+def alert_threshold_proposals(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+    """For each signal, the lowest threshold that at most ``percent`` % of its windows exceed.
+
+    Windows are first counted by value, so that the exact rank needs one row per
+    signal and value.
+    """
+    group = ["signalName", "plant", "line"]
+    values = _all_windows(spark, data_dir).where(F.col("min_value").isNotNull()).groupBy(*group, "min_value").agg(
+        F.count(F.lit(1)).alias("n"))
+    above = Window.partitionBy(*group).orderBy(F.desc("min_value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0))).withColumn(
+        "windows", F.sum("n").over(Window.partitionBy(*group)))
+    fits = 100 * F.col("above") <= percent * F.col("windows")
+    return ranked.groupBy(*group).agg(
+        F.first("windows").alias("windows"),
+        F.coalesce(F.sum(F.when(F.col("min_value") > S.ALERT_THRESHOLD, F.col("n"))), F.lit(0)).alias("current_alerts"),
+        F.min(F.when(fits, F.struct("min_value", "above"))).alias("best"),
+    ).select(*group, "windows", "current_alerts", F.col("best.min_value").alias("proposed_threshold"),
+             F.col("best.above").alias("proposed_alerts"))
+
+
 def late_alert_revisions(spark: SparkSession, data_dir: str, delay: str = S.ALERT_DELAY) -> DataFrame:
     """Windows whose verdict changes once readings behind the watermark are counted.
 

@@ -38,6 +38,9 @@ PAIRS = {
     "company_overview": (companies.company_overview, "company_current_rows"),
     "late_alert_revisions": (sensors.late_alert_revisions, "late_reading_verdicts"),
     "plant_daily_health": (sensors.plant_daily_health, "plant_day_counts"),
+    "line_incidents": (sensors.line_incidents, "line_alert_incidents"),
+    "alert_threshold_proposals": (sensors.alert_threshold_proposals, "signal_threshold_proposals"),
+    "company_employee_history": (companies.company_employee_history, "company_employee_periods"),
     "company_topic_raw": (companies.company_topic_raw, "company_topic_payloads"),
     "company_topic_ingest": (companies.company_topic_ingest, "company_topic_rows"),
     "multi_topic_read": (companies.multi_topic_read, "three_topic_payloads"),
