@@ -91,9 +91,9 @@ def test_names_normalised(spark):
 def test_reshape_helpers(spark):
     from streamlens.operators.reshape import apply_stages, explode_fields, keyed_messages, unpivot_columns
 
-    wide = spark.createDataFrame([("t1", "134", None)], "TimeStamp STRING, `Int_11_o(001)_09` STRING, `Prs(2)` STRING")
-    long = unpivot_columns(wide, ["TimeStamp"], ["Int_11_o(001)_09", "Prs(2)"]).collect()
-    assert sorted((r.signal_key, r.value) for r in long) == [("Int_11_o(001)_09", "134"), ("Prs(2)", None)]
+    wide = spark.createDataFrame([("t1", "134", None)], "TimeStamp STRING, `Lvl_03_o(52)_18` STRING, `Prs(2)` STRING")
+    long = unpivot_columns(wide, ["TimeStamp"], ["Lvl_03_o(52)_18", "Prs(2)"]).collect()
+    assert sorted((r.signal_key, r.value) for r in long) == [("Lvl_03_o(52)_18", "134"), ("Prs(2)", None)]
     payloads = spark.createDataFrame([('{"a": "1", "TimeStamp": "x"}',)], "v STRING")
     fields = explode_fields(payloads, object_fields("v"), skip=["TimeStamp"]).collect()
     assert [(r.field, r.raw) for r in fields] == [("a", "1")]

@@ -22,13 +22,13 @@ def _payload(fields: dict, ts: str | None) -> str:
 
 def test_decode_discovers_signal_names(spark):
     recs = frame(spark, [
-        record(_payload({"Prs_07_o(123)_44": "134"}, "2023-03-03T20:40:39.901Z"), 1, t("2023-03-03 20:40:40")),
+        record(_payload({"Prs_21_o(77)_05": "151"}, "2026-03-02T07:15:48.250Z"), 1, t("2026-03-02 07:15:49")),
         record(_payload({"A": "5", "B": 130.4}, "2023-03-03 20:40:41"), 2, t("2023-03-03 20:40:42")),
         record("not json", 3, t("2023-03-03 20:40:42")),
         record(None, 4, t("2023-03-03 20:40:42")),
     ])
     rows = {(r.signal_key, r.raw_reading): r for r in S.decode_readings(recs).collect()}
-    assert set(rows) == {("Prs_07_o(123)_44", "134"), ("A", "5"), ("B", "130.4")}
+    assert set(rows) == {("Prs_21_o(77)_05", "151"), ("A", "5"), ("B", "130.4")}
     assert rows[("B", "130.4")].reading == 130
     assert rows[("A", "5")].event_time == dt.datetime(2023, 3, 3, 20, 40, 41)
 
@@ -43,7 +43,7 @@ def _alerts(spark, readings):
 
 def test_alert_windows_edges(spark):
     got = _alerts(spark, [
-        ({"s1": "134"}, "2023-03-03T20:40:39.901Z"),        # window 20:40:30 alerts
+        ({"s1": "151"}, "2026-03-02T07:15:48.250Z"),        # window 07:15:40 alerts
         ({"s1": "130"}, "2023-03-03T20:40:41.000Z"),        # exactly 130 is no alert
         ({"s1": "200"}, "2023-03-03T20:40:51.000Z"),
         ({"s1": "90"}, "2023-03-03T20:40:55.000Z"),         # high and low: min 90
@@ -52,7 +52,7 @@ def test_alert_windows_edges(spark):
         ({"s1": "150", "s3": "160"}, "2023-03-03T20:41:01.000Z"),  # two signals in one record
         ({"s1": "150"}, None),                               # no time: ignored
     ])
-    assert got[("press", "20:40:30")] == (134, True)
+    assert got[("press", "07:15:40")] == (151, True)
     assert got[("press", "20:40:40")] == (130, False)
     assert got[("press", "20:40:50")] == (90, False)
     assert got[("temp", "20:40:50")] == (None, False)
@@ -93,9 +93,9 @@ def test_quarantine_and_readings_partition_records(spark):
 
 
 def test_enriched_message_json(spark):
-    recs = frame(spark, [record('{"s1": "134", "TimeStamp": "2023-03-03T20:40:39.901Z"}', 0, t("2023-03-03 20:41:00"))])
+    recs = frame(spark, [record('{"s1": "151", "TimeStamp": "2026-03-02T07:15:48.250Z"}', 0, t("2026-03-02 07:16:00"))])
     cat = spark.createDataFrame([("s1", "press", "Integer", None, "L1")], CATALOG)
     msg = S.enriched_messages(S.decode_with_raw_time(recs), cat).first()
     assert msg.key == "press"
-    assert msg.value == '{"signalName":"press","value":134,"line":"L1","TimeStamp":"2023-03-03T20:40:39.901Z"}'
+    assert msg.value == '{"signalName":"press","value":151,"line":"L1","TimeStamp":"2026-03-02T07:15:48.250Z"}'
     assert F is not None
