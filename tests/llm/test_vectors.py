@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from streamlens.llm.vectors import codebook_digest, compress_vectors, with_label_error
@@ -36,7 +37,7 @@ def _plain(rows):
 def test_codes_equal_full_comparison(spark, count, dims, spread):
     draw = random.Random(count)
     centres = [[draw.gauss(0, spread) for _ in range(dims)] for _ in range(12)]
-    as_float = lambda v: [float(__import__("numpy").float32(x)) for x in v]
+    as_float = lambda v: [float(np.float32(x)) for x in v]
     rows = [(i * 3, as_float([c + draw.gauss(0, spread / 4) for c in draw.choice(centres)]),
              draw.choice([None, 1, 2]), "a column of the same name") for i in range(count)]
     rows += [(10_000 + i, rows[i % 3][1], 1, None) for i in range(40)]  # equal vectors
