@@ -55,6 +55,12 @@ def _one_object(text: Column, kind: str) -> Column:
     return F.get(F.get(F.filter(F.array(listed), lambda found: F.size(found) == 2), F.lit(0)), F.lit(0))
 
 
+def _marked(text: Column) -> Column:
+    """The text with its numbers as marked strings, where Spark would rewrite one."""
+    marked = F.regexp_replace(text, NUMBER, f'$1"{MARK}$2"')
+    return F.when(text.rlike(REWRITTEN) & ~text.rlike(HAS_MARK), marked).otherwise(text)
+
+
 def parse_object(text: Column | str, schema: StructType | str) -> Column:
     """Parse JSON text into a struct with a fixed schema.
 
@@ -77,12 +83,37 @@ def object_fields(text: Column | str) -> Column:
     back in another notation.
     """
     c = F.col(text) if isinstance(text, str) else text
-    marked = F.regexp_replace(c, NUMBER, f'$1"{MARK}$2"')
-    fields = _one_object(F.when(c.rlike(REWRITTEN) & ~c.rlike(HAS_MARK), marked).otherwise(c), "map<string,string>")
+    fields = _one_object(_marked(c), "map<string,string>")
     return F.transform_values(fields, lambda _, v: F.when(
         v.contains(MARK), F.regexp_replace(v, MARKED, "$1")).otherwise(v))
 
 
+def field_types(text: Column | str) -> Column:
+    """The top-level fields of a JSON object and their types, ``array<struct<field, json_type>>``.
+
+    A type is string, integer (a number without fraction or exponent), decimal
+    (any other number), boolean, object, array or null. Of a name written twice
+    the first value counts. Anything that is not one valid JSON object gives NULL.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+
+    def json_type(value: Column) -> Column:
+        kind, written = F.schema_of_variant(value), value.cast("string")
+        # Numbers stand unmarked only in payloads without fractions and exponents.
+        return (F.when(value.isNull() | (kind == "VOID"), "null")
+                .when((kind == "STRING") & written.startswith(MARK),
+                      F.when(written.rlike("[.eE]"), "decimal").otherwise("integer"))
+                .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+                .otherwise("integer"))
+
+    types = F.transform_values(_one_object(_marked(c), "map<string,variant>"), lambda _, value: json_type(value))
+    # The outer list of one names the map, so that it is worked out once.
+    return F.get(F.transform(F.array(types), lambda named: F.transform(
+        F.array_distinct(F.map_keys(named)),
+        lambda name: F.struct(name.alias("field"), named[name].alias("json_type")))), F.lit(0))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is a valid JSON object (NULL and empty are not)."""
     return object_fields(text).isNotNull()

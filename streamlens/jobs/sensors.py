@@ -18,7 +18,14 @@ from streamlens.functions.casting import epoch_seconds, utc_date, utc_hour
 from streamlens.functions.json import as_text, object_fields
 from streamlens.jobs.common import cached, emit_messages, materialize, read_sink, stream, table, time_slices, workspace
 from streamlens.operators.joins import enrich
-from streamlens.operators.ordered import keyed_ewma, keyed_fill_forward, keyed_lag, keyed_row_number, time_bucket
+from streamlens.operators.ordered import (
+    keyed_ewma,
+    keyed_fill_forward,
+    keyed_lag,
+    keyed_neighbors,
+    keyed_row_number,
+    time_bucket,
+)
 from streamlens.operators.reshape import with_processing_time
 from streamlens.operators.windows import sliding_from_panes, windowed
 from streamlens.plans import sensors as S
@@ -305,6 +312,33 @@ def signal_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signal_hourly_levels(spark: SparkSession, data_dir: str, hold_hours: int = 24) -> DataFrame:
+    """Time-weighted mean level of every signal per UTC hour.
+
+    Plain means of irregular readings favour busy moments. Here a reading
+    holds until the signal's next one, but for ``hold_hours`` at most; the last
+    one holds until its hour ends. Hours that only a held reading reaches have
+    a row too. Sums are whole numbers, so the order of rows changes nothing.
+    """
+    hour = 3_600_000_000
+    readings = S.measurements(S.decode_readings(_records(spark, data_dir))).select(
+        "signal_key", "event_time", "reading", F.unix_micros("event_time").alias("start"))
+    held = keyed_neighbors(readings, ["signal_key"], [F.col("start")], ["start"], time_bucket("event_time"),
+                           previous=False, following=True)
+    first = F.floor(F.col("start") / hour)
+    end = F.when(F.col("next_start").isNull(), (first + 1) * hour).otherwise(
+        F.least("next_start", F.col("start") + hold_hours * hour))
+    parts = held.select("signal_key", "reading", "start", first.alias("first"), end.alias("end")).withColumn(
+        "hour", F.explode(F.sequence("first", F.floor((F.col("end") - 1) / hour))))
+    share = F.least("end", (F.col("hour") + 1) * hour) - F.greatest("start", F.col("hour") * hour)
+    return parts.withColumn("share", share).groupBy("signal_key", "hour").agg(
+        F.sum(F.col("reading") * F.col("share")).alias("level"), F.sum("share").alias("covered"),
+        F.count_if(F.col("hour") == F.col("first")).alias("readings")).select(
+        "signal_key", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        (F.col("level") / F.col("covered")).alias("mean_value"), (F.col("covered") / 1e6).alias("covered_seconds"),
+        "readings")
+
+
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p95/p99 of arrival lag (seconds) per signal key."""
     r = S.decode_readings(_records(spark, data_dir)).where(F.col("event_time").isNotNull())

@@ -1,5 +1,6 @@
 """Health reports over landed topic records (sensor and company topics):
-duplicates left by retries, offset completeness, hourly volume and key skew.
+duplicates left by retries, offset completeness, hourly volume, key skew and
+the fields that payloads carry.
 """
 
 from __future__ import annotations
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.casting import utc_hour
+from streamlens.functions.json import as_text, field_types
 from streamlens.jobs.common import table
+from streamlens.operators.reshape import with_computed
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -62,3 +65,28 @@ def hot_key_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
     best = counts.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "key", "records", (F.col("records") / total).alias("share"))
+
+
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field of company records, follower lines and hire lines, by type.
+
+    Parsing schemas can so rest on all data, not on a sample. ``records``
+    counts the payloads whose field has the type, ``payloads`` all valid
+    payloads of the source and topic; lines have no topic.
+    """
+    records = table(spark, data_dir, "company_messages").select(
+        F.lit("company_messages").alias("source"), "topic", F.col("timestamp").alias("seen"), as_text("value").alias("value"))
+    for name in ("follower_lines", "hire_lines"):
+        records = records.unionByName(table(spark, data_dir, name).select(
+            F.lit(name).alias("source"), F.lit(None).cast("string").alias("topic"), F.col("arrival_ts").alias("seen"), "value"))
+    fields = with_computed(records.where(F.is_valid_utf8("value")), "fields", field_types("value")).where("fields IS NOT NULL")
+    # A row without a field stands for the payload itself.
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    counts = fields.select("source", "topic", "seen", F.inline(F.concat("fields", whole))).groupBy(
+        "source", "topic", "field", "json_type").agg(
+        F.count("*").alias("records"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    totals = counts.where("field IS NULL").select(
+        F.col("source").alias("_source"), F.col("topic").alias("_topic"), F.col("records").alias("payloads"))
+    return counts.where("field IS NOT NULL").join(
+        totals, (F.col("source") == F.col("_source")) & F.col("topic").eqNullSafe(F.col("_topic"))).select(
+        "source", "topic", "field", "json_type", "records", "payloads", "first_seen", "last_seen")

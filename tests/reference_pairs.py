@@ -14,6 +14,7 @@ PAIRS = {
     "signal_key_discovery": (sensors.signal_key_discovery, "signal_keys_seen"),
     "catalog_duplicates": (sensors.catalog_duplicates, "catalog_repeated_keys"),
     "signal_hourly_stats": (sensors.signal_hourly_stats, "signal_hour_stats"),
+    "signal_hourly_levels": (sensors.signal_hourly_levels, "signal_hour_levels"),
     "signal_latest_reading": (sensors.signal_latest_reading, "sensor_latest_per_signal"),
     "alert_episodes": (sensors.alert_episodes, "sensor_alert_episodes"),
     "plant_line_alert_summary": (sensors.plant_line_alert_summary, "plant_line_daily_alerts"),
@@ -62,6 +63,7 @@ PAIRS = {
     "partition_offset_gaps": (topics.partition_offset_gaps, "topic_partition_offsets"),
     "topic_hourly_volume": (topics.topic_hourly_volume, "topic_hour_volume"),
     "hot_key_report": (topics.hot_key_report, "busiest_message_keys"),
+    "payload_field_inventory": (topics.payload_field_inventory, "payload_fields_by_type"),
     "progress_report": (progress.progress_report, "progress_runs"),
     "progress_hourly": (progress.progress_hourly, "progress_per_hour"),
     "progress_failed_runs": (progress.progress_failed_runs, "unfinished_or_failed_runs"),

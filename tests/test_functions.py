@@ -6,7 +6,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from streamlens.functions.casting import ZONELESS_FRACTION, ZONELESS_SPACE, parse_time, to_int_truncated, utc_date, utc_hour
-from streamlens.functions.json import object_fields, parse_object, to_json_object
+from streamlens.functions.json import field_types, object_fields, parse_object, to_json_object
 from streamlens.functions.text import is_blank, normalize_upper
 
 
@@ -177,3 +177,18 @@ def test_table_streams_read_folders_and_single_files(spark, scratch):
         "parquet").option("path", f"{scratch}/out").start()
     query.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 100
+
+
+def test_field_types_tell_numbers_text_and_nesting_apart(spark):
+    rows = {
+        '{"a":1,"b":-2,"c":"1","d":null,"e":true,"f":{"x":1.5},"g":[]}': dict(
+            a="integer", b="integer", c="string", d="null", e="boolean", f="object", g="array"),
+        '{"a":1.0,"b":1e3,"c":"x: 1.5, ","d":7,"e":123456789012345678901234567890123456789012}': dict(
+            a="decimal", b="decimal", c="string", d="integer", e="integer"),
+        '{"e":123456789012345678901234567890123456789012}': dict(e="integer"),
+        '{"a":1,"a":2}': dict(a="integer"),
+        "{}": {}, "": None, "[1]": None, '{"a":1} x': None, "{'a':1}": None,
+    }
+    df = spark.createDataFrame([(text,) for text in rows], "v STRING").select("v", field_types("v").alias("t"))
+    got = {r.v: None if r.t is None else [tuple(f) for f in r.t] for r in df.collect()}
+    assert got == {text: None if want is None else list(want.items()) for text, want in rows.items()}
