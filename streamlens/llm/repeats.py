@@ -1,17 +1,19 @@
-"""Removal of repeated byte strings, by hashes of places near a difference cover.
-
-Two equal strings of ``length`` bytes stay equal at every common offset, and a
-difference cover holds, for any two places, an offset below its period at which
-both lie on the cover. So the next bytes at cover places are hashed first. Only
-places near a cover place whose hash recurs can start a repeated string. Those
-are hashed over ``length`` bytes and spread over buckets by hash, each bucket is
-sorted by hash, and equal neighbours are repeats. A task never holds more than
-the rows it reads at once.
+"""Removal of repeated byte strings, by hashes of the places that can start one.
+
+Anchors are places whose next bytes have a hash that ends in zeros, so equal
+strings have equal anchors. A string can only recur if all anchors inside it
+do. That leaves few places beside those that do start a repeated string; their
+strings are hashed in full, and equal hashes are repeats.
+
+Texts are dealt into lots of bounded size. A lot sends each different hash
+once, sorted and packed, however many of its texts hold it, and gets back one
+bit for each: whether another lot has it too. So a passage or a text that a
+third of all rows share costs one entry per lot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,24 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15 | 1
-
-
-def difference_cover(steps: int) -> tuple[int, list[int]]:
-    """Period and places of a cover of 6 * steps + 4 places (Colbourn and Ling)."""
-    r = steps
-    gaps = [1] * r + [r + 1] + [2 * r + 1] * r + [4 * r + 3] * (2 * r + 1) + [2 * r + 2] * (r + 1) + [1] * r
-    return 24 * r * r + 36 * r + 13, [0, *np.cumsum(gaps).tolist()]
-
-
-def cover_for(length: int) -> tuple[int, list[int]]:
-    """The largest cover that leaves ranks at least a seventh of ``length``."""
-    best = (1, [0])
-    for steps in range(50):
-        period, places = difference_cover(steps)
-        if period > length - max(1, length // 7):
-            break
-        best = period, places
-    return best
+#: One place in so many is an anchor.
+ANCHOR_STEP = 32
+LOT_BYTES = 16 << 20
 
 
 @lru_cache(maxsize=2)
@@ -64,99 +51,122 @@ def _hashes(data: np.ndarray, places: np.ndarray, length: int, seed: int) -> np.
     return (out * np.uint64(BASE)).view(np.int64)
 
 
-def _cover_places(size: int, period: int, cover: list[int]) -> np.ndarray:
-    places = (np.arange(0, size, period)[:, None] + np.array(cover)).ravel()
-    return places[places < size]
+def _anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the anchors of ``size`` bytes, and their hashes."""
+    hashes = _hashes(data, np.arange(max(0, len(data) - size + 1)), size, 20)
+    places = np.flatnonzero(hashes & (ANCHOR_STEP - 1) == 0)
+    return places, hashes[places]
 
 
-def _starts_near(ranked: np.ndarray, period: int, size: int) -> np.ndarray:
-    """Places from which a cover place of shared rank is less than a period away."""
-    step = np.zeros(size + 1, np.int64)
-    inside = ranked[ranked - period + 1 < size]
-    np.add.at(step, np.maximum(inside - period + 1, 0), 1)
-    np.add.at(step, np.minimum(inside + 1, size), -1)
-    return np.flatnonzero(np.cumsum(step[:-1]) > 0)
+def _possible_starts(alone: np.ndarray, reach: int, count: int) -> np.ndarray:
+    """Places below ``count`` with no anchor of ``alone`` from there to ``reach`` places on."""
+    step = np.zeros(count + 1, np.int64)
+    np.add.at(step, np.clip(alone - reach, 0, count), 1)
+    np.add.at(step, np.minimum(alone + 1, count), -1)
+    return np.flatnonzero(np.cumsum(step[:-1]) == 0)
 
 
-def _shared(suffixes: DataFrame) -> DataFrame:
-    """(doc, at) of the suffixes whose content occurs at another place too.
+class _Lot:
+    """The different hashes of a lot, sorted, and which of them are at two places."""
 
-    Copies of one text have one ``doc``, so a place can come in twice; it counts
-    once. Reads a sorted bucket row by row, keeping one row from batch to batch.
-    """
+    def __init__(self, found: Iterable[np.ndarray]) -> None:
+        every = np.concatenate([np.zeros(0, np.int64), *found]).view(np.uint64)
+        self.hashes, counts = np.unique(every, return_counts=True)
+        self.repeated = counts > 1
+
+    def packed(self, lot: int, bits: int) -> pd.DataFrame:
+        """One row for each range of hashes that has any."""
+        part = (self.hashes >> np.uint64(64 - bits)).astype(np.int64)
+        begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+        return pd.DataFrame({"lot": lot, "part": part[begin], "packed": [
+            piece.tobytes() for piece in np.split(self.hashes, begin[1:])] if len(begin) else []})
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, given = None, False
-        for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            if not len(rows):
-                continue
-            rows = rows[~(rows == rows.shift()).all(axis=1)]
-            content = rows[["hash", "proof"]].to_numpy()
-            same = (content[1:] == content[:-1]).all(axis=1)
-            mark = np.r_[False, same] | np.r_[same, False]
-            give = mark.copy()
-            give[0] &= not given
-            mark[0] |= given
-            yield rows.loc[give, ["doc", "at"]]
-            held, given = rows.iloc[-1:], bool(mark[-1])
-
-    order = ["hash", "proof", "doc", "at"]
-    return suffixes.repartition("hash", "proof").sortWithinPartitions(*order).mapInPandas(neighbours, "doc long, at int")
-
-
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, text: str = "text", key: str = "doc_id") -> DataFrame:
+    def learn(self, answers: pd.DataFrame) -> None:
+        """Take in the bits that came back for the rows of ``packed``."""
+        elsewhere = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n)
+                     for bits, n in answers.sort_values("part")[["packed", "n"]].itertuples(index=False)]
+        if elsewhere:
+            self.repeated |= np.concatenate(elsewhere).astype(bool)
+
+    def has_again(self, hashes: np.ndarray) -> np.ndarray:
+        return self.repeated[np.searchsorted(self.hashes, hashes.view(np.uint64))]
+
+
+def _in_other_lots(packed: DataFrame) -> DataFrame:
+    """For each packed row, a bit per hash: whether another lot has it. Negative parts pass."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["part"].iat[0] < 0:
+            return rows.assign(n=0)
+        pieces = [np.frombuffer(piece, np.uint64) for piece in rows["packed"]]
+        _, at, counts = np.unique(np.concatenate(pieces), return_inverse=True, return_counts=True)
+        shared = np.split(counts[at] > 1, np.cumsum([len(piece) for piece in pieces])[:-1])
+        return rows.assign(packed=[np.packbits(own).tobytes() for own in shared], n=[len(own) for own in shared])
+
+    return packed.groupBy("part").applyInPandas(compare, "lot long, part long, packed binary, n long")
+
+
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, text: str = "text", key: str = "doc_id",
+                          lot_bytes: int = LOT_BYTES) -> DataFrame:
     """One row per row of ``docs``: what is left without repeated byte strings.
 
     A byte goes if a string of ``length`` bytes covers it that begins at
     another place too, in the same or in any other text. Columns: the key,
     ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the
     bytes that are left. NULL is an empty text. Repeated rows are copies of each
-    other. Other columns are not read.
+    other. Other columns are not read. Strings count as equal when their 64-bit
+    hashes are. A task holds a lot of about ``lot_bytes``, or one longer text.
     """
-    period, cover = cover_for(length)
-    ranked_bytes = length - period + 1
-    own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
-        "doc", F.xxhash64("text"))
-    long = own.where(F.octet_length("text") >= length).select("doc", "text")
-    layout = "hash long, proof int, doc long, at int"
-
-    def as_rows(doc: int, data: np.ndarray, places: np.ndarray, size: int, proof: bool) -> pd.DataFrame:
-        check = (_hashes(data, places, size, 21) >> 32).astype(np.int32) if proof else np.int32(0)
-        return pd.DataFrame({"hash": _hashes(data, places, size, 20), "proof": check, "doc": doc,
-                             "at": places.astype(np.int32)})
-
-    def cover_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in batch.drop_duplicates("doc").itertuples(index=False):
-                data = np.frombuffer(text.encode(), np.uint8)
-                yield as_rows(doc, data, _cover_places(len(data) - ranked_bytes + 1, period, cover), ranked_bytes, False)
-
-    def near_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text, ranked in batch.drop_duplicates("doc").itertuples(index=False):
-                data = np.frombuffer(text.encode(), np.uint8)
-                yield as_rows(doc, data, _starts_near(np.asarray(ranked), period, len(data) - length + 1), length, True)
-
-    ranked = _shared(long.mapInPandas(cover_suffixes, layout)).groupBy("doc").agg(F.collect_set("at").alias("ranked"))
-    starts = _shared(long.join(ranked, "doc").mapInPandas(near_suffixes, layout))
-    # Texts that occur more than once are repeated as a whole.
-    whole = long.groupBy("doc").count().where("count > 1").select("doc", F.lit(-1).alias("at"))
-    found = starts.union(whole).groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("starts"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, text, starts in batch.itertuples(index=False):
-                data = text.encode()
-                runs = np.zeros((0, 2), int)
-                if starts is not None and len(starts):
-                    runs = np.array([[0, len(data)]]) if starts[0] < 0 else _runs(np.asarray(starts), length)
-                edges = [0, *runs.ravel().tolist(), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc, len(data), len(data) - len(kept), len(runs), kept))
-            yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
+    size = max(1, length // 6)
+    own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    lots = (own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // lot_bytes + 1
+    bits = max(5, lots.bit_length())  # parts that hashes are dealt to
+    texts = own.withColumn("lot", F.pmod(F.xxhash64("id", "text"), F.lit(lots)))
+
+    def read(rows: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(value.encode(), np.uint8) for value in rows["text"]]
+
+    def possible_starts(texts: list[np.ndarray], anchors: list[tuple[np.ndarray, np.ndarray]],
+                        known: _Lot) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for data, (places, hashes) in zip(texts, anchors):
+            alone = places[~known.has_again(hashes)]
+            starts = _possible_starts(alone, length - size, max(0, len(data) - length + 1))
+            yield starts, _hashes(data, starts, length, 21)
+
+    def send_anchors(rows: pd.DataFrame) -> pd.DataFrame:
+        return _Lot(_anchors(data, size)[1] for data in read(rows)).packed(rows["lot"].iat[0], bits)
+
+    def send_starts(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        lot, texts = rows["lot"].iat[0], read(rows)
+        anchors = [_anchors(data, size) for data in texts]
+        known = _Lot(hashes for _, hashes in anchors)
+        known.learn(answers)
+        found = _Lot(hashes for _, hashes in possible_starts(texts, anchors, known)).packed(lot, bits)
+        # What is known of the anchors comes back to the lot with the next answers.
+        return pd.concat([found, pd.DataFrame({
+            "lot": [lot], "part": [-1 - lot], "packed": [np.packbits(known.repeated).tobytes()]})])
+
+    def cut(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        texts, own_part = read(rows), answers["part"] < 0
+        anchors = [_anchors(data, size) for data in texts]
+        known = _Lot(hashes for _, hashes in anchors)
+        known.repeated = np.unpackbits(np.frombuffer(answers.loc[own_part, "packed"].iat[0], np.uint8),
+                                       count=len(known.hashes)).astype(bool)
+        starts = list(possible_starts(texts, anchors, known))
+        found = _Lot(hashes for _, hashes in starts)
+        found.learn(answers[~own_part])
+        out = []
+        for row, data, (places, hashes) in zip(rows["id"], texts, starts):
+            again = places[found.has_again(hashes)]
+            runs = _runs(again, length) if len(again) else np.zeros((0, 2), np.int64)
+            edges = [0, *runs.ravel().tolist(), len(data)]
+            kept = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
+            out.append((row, len(data), len(data) - len(kept), len(runs), kept))
+        return pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    dealt, layout = texts.groupBy("lot"), "lot long, part long, packed binary"
+    anchors = _in_other_lots(dealt.applyInPandas(send_anchors, layout))
+    starts = _in_other_lots(dealt.cogroup(anchors.groupBy("lot")).applyInPandas(send_starts, layout))
     kind = own.schema["id"].dataType.simpleString()
-    return own.join(found, "doc", "left").select("id", "text", "starts").mapInPandas(
+    return dealt.cogroup(starts.groupBy("lot")).applyInPandas(
         cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", key)
