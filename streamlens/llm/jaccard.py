@@ -206,8 +206,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     # Most entries are alone on their list; only the others go on, with sketches.
     entries = sets.select("doc", "n", F.posexplode("rare").alias("at", "shingle"))
     lists = entries.groupBy("shingle").agg(F.min("doc").alias("head"), F.count("*").alias("sets")).where("sets > 1")
-    entries = entries.join(lists.select("shingle", "head"), "shingle").join(
-        sets.select("doc", "n", "sketch"), ["doc", "n"]).checkpoint()
+    # As a table, since a checkpoint would write each set's sketch out again for every entry.
+    entries = materialize(entries.join(lists.select("shingle", "head"), "shingle").join(
+        sets.select("doc", "n", "sketch"), ["doc", "n"]), "shared-list-entries")
 
     pair = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     heads = entries.where("doc = head")
