@@ -55,6 +55,16 @@ def test_collocations_equal_plain_counts(spark, rows, most):
     assert sorted(map(tuple, found.collect())) == _plain(rows, 9, 5, 60)
 
 
+def test_many_frequent_sequences_of_few_words_are_counted_as_numbers(spark, rows, monkeypatch):
+    sizes, as_text = [], phrases._counted_as_text
+    monkeypatch.setattr(phrases, "_counted_as_text", lambda texts, size: sizes.append(size) or as_text(texts, size))
+    monkeypatch.setattr(phrases, "MARK_BITS", 6)  # so few that rare sequences are marked too
+    monkeypatch.setattr(phrases, "AT_ONCE", 3 * phrases.ROW)
+    found = collocations(spark.createDataFrame(rows, SCHEMA).repartition(4), least=9, longest=7, top=60, most_numbered=70)
+    assert sorted(map(tuple, found.collect())) == _plain(rows, 9, 7, 60)
+    assert sizes == [1]
+
+
 def test_tiles_and_stretches_do_not_change_counts(spark, rows, monkeypatch):
     monkeypatch.setattr(phrases, "TILE", 4)
     monkeypatch.setattr(phrases, "CROWDED", 5)
