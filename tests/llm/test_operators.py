@@ -18,7 +18,7 @@ from streamlens.llm.passages import compact_windows, near_duplicate_passages
 from streamlens.llm.quality import quality_verdicts
 from streamlens.llm.repeats import remove_repeated_bytes
 from streamlens.llm.secret_scan import secret_spans
-from streamlens.llm.urls import filter_urls
+from streamlens.llm.urls import _best_threshold, filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, hash string"
 
@@ -201,6 +201,15 @@ def test_url_rules_and_model(spark):
     assert got[3][:3] == ("b.com", "", None) and got[4][:3] == got[5][:3] == ("", "", None)
 
 
+def test_url_threshold_counts_every_decided_url(spark):
+    # One allowed url in 30,000 lies among the blocked ones, and one step tells all others apart.
+    scored = spark.range(30_000).select(
+        F.when(F.col("id") % 1000 == 7, "allow").otherwise("block").alias("label"),
+        F.when(F.col("id") == 7, -900).when(F.col("id") % 1000 == 7, 41).otherwise(F.col("id") % 41).alias("step"))
+    assert _best_threshold(scored) == 41
+    assert _best_threshold(scored.where("label = 'block'")) == _best_threshold(scored.where("label = 'allow'")) == 0
+
+
 def test_mix_moves_shares_towards_the_targets(spark):
     rows = [(i, f"word{i} b c", "big" if i % 10 else "small") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
