@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
 from streamlens.llm.decontaminate import contamination, drop_contaminated
-from streamlens.llm.jaccard import drop_similar, shingle_set, similar_groups
+from streamlens.llm.jaccard import _full_sketch, drop_similar, least_difference, shingle_set, similar_groups
 from streamlens.llm.language import drop_unidentified, identify_languages
 from streamlens.llm.line_dedup import dedup_lines
 from streamlens.llm.mixing import mix
@@ -88,6 +88,20 @@ def test_similar_groups_equal_brute_force(spark, width, percent):
     assert drop_similar(docs, width, percent).count() == len(set(group))
 
 
+@pytest.mark.parametrize("size", [1, 60, 64, 1000, 4100, 30000])
+def test_full_sketches_tell_sets_of_any_size_apart(size):
+    rng = np.random.default_rng(size)
+    pool = np.unique(rng.integers(0, 1 << 63, 3 * size + 10).astype(np.uint64))
+    rng.shuffle(pool)
+    own = pool[:size]
+    for gone, new in ((0, 0), (size // 20, size // 20), (0, size // 10), (size // 5, size // 5), (size, size)):
+        other = np.r_[own[gone:], pool[size:size + new]]
+        least = least_difference(_full_sketch(own), _full_sketch(other))
+        assert least <= gone + new
+        if size >= 1000 and gone >= size // 5:  # similar by less than 0.9, so they must not be compared in full
+            assert 190 * least > 10 * (len(own) + len(other))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
