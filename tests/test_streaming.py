@@ -5,8 +5,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from streamlens.jobs.companies import company_stream_join
 from streamlens.operators.dedup import dedup
-from streamlens.operators.joins import join_within
+from streamlens.operators.joins import join_within, pack_rows
 from streamlens.operators.windows import windowed
 from streamlens.sources.replay import read_replay, stage_replay
 from streamlens.streaming import merge, sinks
@@ -216,3 +217,29 @@ def test_merge_rewrites_only_touched_parts(spark, scratch):
         merge.merge_batch(spark.createDataFrame([("k7", batch_id)], "k STRING, r INT"), batch_id, f"{scratch}/t", ["k"], ["r"])
         assert len(before - files()) <= 1 and len(files() - before) <= 2
     assert {r.k: r.r for r in merge.read_current(spark, f"{scratch}/t").collect()} == dict(rows) | {"k7": 3}
+
+
+def test_a_busy_company_is_stored_by_lines_and_not_by_pairs(spark, scratch):
+    """300 x 300 lines of one made-up company; those without one, or without a time, are made up too."""
+    follow = '{"event":"follow","company":%s,"followers":%d,"timestamp":"2026-03-02 00:01:14"}'
+    hire = '{"event":"hire","company":%s,"employee_name":"N%d","df2_timestamp":%s}'
+    lines = {"follower_lines": [follow % ('"Busy"', i) for i in range(300)] + [follow % ("null", 1), follow % ('"Lone"', 1)],
+             "hire_lines": [hire % ('"Busy"', i, "null" if i == 7 else '"2026-03-01 23:45:25"') for i in range(299)]
+             + [hire % ('"Busy"', 0, '"2026-03-01 23:45:25"'), hire % ("null", 1, "null")]}
+    for name, values in lines.items():
+        rows = spark.createDataFrame([(BASE, "f0", value) for value in values], "arrival_ts TIMESTAMP, file_name STRING, value STRING")
+        rows.coalesce(1).write.parquet(f"{scratch}/data/{name}.parquet")
+    got = company_stream_join(spark, f"{scratch}/data", f"{scratch}/work")
+    pairs = got.groupBy("company", "followers", "employee_name").agg(F.count("*").alias("n"), F.count("hire_ts").alias("timed"))
+    counts = {(r.n, r.timed): r["count"] for r in pairs.groupBy("n", "timed").count().collect()}
+    assert counts == {(1, 1): 300 * 297, (1, 0): 300, (2, 2): 300}
+    assert spark.read.parquet(f"{scratch}/work/pairs").count() < 300
+
+
+def test_packed_rows_keep_every_row_of_a_key(spark):
+    rows = spark.createDataFrame([("a", i) for i in range(7)] + [("b", None), ("b", 1), ("b", 1), (None, 1)], "k STRING, v INT")
+    packs = [(r.k, [item.v for item in r.items]) for r in pack_rows(rows, "k", "items", most=3).collect()]
+    assert sorted(len(values) for key, values in packs if key == "a") == [1, 3, 3]
+    assert sorted(v for key, values in packs if key == "a" for v in values) == list(range(7))
+    assert [sorted(values, key=str) for key, values in packs if key == "b"] == [[1, 1, None]]
+    assert len(packs) == 4
