@@ -151,6 +151,25 @@ def test_passages_are_found_and_other_texts_left_alone(spark):
     assert got == dict.fromkeys([(2, 0), (3, 0), (3, 2)], (100, 180))
 
 
+def test_passages_are_found_among_many_texts_with_a_common_phrase(spark):
+    rng = np.random.default_rng(9)
+    phrase = words(rng, 40, 10**6)  # too short for a passage, but most of the passages' hashes lie in it
+    texts = [words(rng, 30, 10**6) + phrase + words(rng, 30, 10**6) for _ in range(60)]
+    for at in range(5, 15):
+        texts[at + 20][25:75] = texts[at][25:75]
+    found = near_duplicate_passages(corpus(spark, [" ".join(text) for text in texts])).collect()
+    assert sorted((r.doc_id, r.match_doc_id, r.start_word, r.end_word, r.component_id) for r in found) == [
+        (at + 20, at, 25, 75, at) for at in range(5, 15)]
+
+
+def test_copies_of_a_text_are_one_passage_with_the_first(spark):
+    rng = np.random.default_rng(10)
+    long, short = " ".join(words(rng, 60, 10**6)), " ".join(words(rng, 49, 10**6))
+    found = near_duplicate_passages(corpus(spark, [short, long, None, long, short, long + " end"])).collect()
+    assert sorted((r.doc_id, r.match_doc_id, r.start_word, r.end_word, r.component_id) for r in found) == [
+        (3, 1, 0, 60, 1), (5, 1, 0, 60, 1)]
+
+
 def test_repeated_line_chunks_go_but_for_the_first(spark):
     block = "\n".join(f"shared line {i} with some words" for i in range(12))
     docs = corpus(spark, [f"own a\nown b\n{block}\nend a", "one\ntwo\nthree", f"other\n{block}\nlast b", block, block])
