@@ -490,16 +490,20 @@ def _history_handler(catalog: DataFrame, ws: str):
                                                F.min("loaded_at").alias("loaded_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        found = S.measurements(S.decode_readings(batch))
+        # The batch is read and parsed once; all three tables are written from the persisted rows.
+        decoded = S.decode_readings(batch, keep_unusable=True).persist()
+        found = S.measurements(decoded)
         placed = enrich(found, catalog, found["signal_key"] == catalog["signalKey"], "left").persist()
         try:
-            known = placed.where(F.col("signalKey").isNotNull()).drop("signalKey", "dataType")
-            merge.merge_parts(with_processing_time(known, "loaded_at"), batch_id, f"{ws}/history", utc_date("event_time"), one_row_each)
+            sinks.write_batch(S.without_reading(decoded), batch_id, f"{ws}/rejected")
             strange = placed.where(F.col("signalKey").isNull()).select(*found.columns)
             sinks.write_batch(strange, batch_id, f"{ws}/unregistered")
+            decoded.unpersist()  # by now the measurements are persisted themselves
+            known = placed.where(F.col("signalKey").isNotNull()).drop("signalKey", "dataType")
+            merge.merge_parts(with_processing_time(known, "loaded_at"), batch_id, f"{ws}/history", utc_date("event_time"), one_row_each)
         finally:
+            decoded.unpersist()
             placed.unpersist()
-        sinks.write_batch(S.without_reading(batch), batch_id, f"{ws}/rejected")
 
     return handle
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from streamlens.jobs import sensors
 from streamlens.plans import sensors as S
 from tests.records import frame, record, t
 
@@ -99,3 +100,25 @@ def test_enriched_message_json(spark):
     assert msg.key == "press"
     assert msg.value == '{"signalName":"press","value":151,"line":"L1","TimeStamp":"2026-03-02T07:15:48.250Z"}'
     assert F is not None
+
+
+def test_history_load_reads_each_record_once(spark, scratch, monkeypatch):
+    at, arrived = "2026-03-02T07:15:48.250Z", t("2026-03-02 07:15:49")
+    payloads = [
+        _payload({"s1": "151", "s2": "abc"}, at), _payload({"s1": "152"}, at),  # one measurement, sent twice
+        _payload({"new": "7", "s2": "8"}, at), _payload({"s1": "1"}, None), _payload({"s1": "abc", "s2": None}, at),
+        _payload({}, at), "not json", "", None, None]
+    frame(spark, [record(p, i, arrived) for i, p in enumerate(payloads)]).write.parquet(f"{scratch}/sensor_messages.parquet")
+    lookup = [("s1", "press", "Integer", "P1", "L1"), ("s1", "press", "Double", "P1", "L1"), ("s2", None, "Integer", None, "L2")]
+    spark.createDataFrame(lookup, CATALOG).write.json(f"{scratch}/catalog")
+    loads, drain = [], sensors.drain_with
+    monkeypatch.setattr(sensors, "drain_with", lambda *args: loads.append(drain(*args)))
+
+    history = sensors.load_sensor_history(spark, scratch, f"{scratch}/catalog", f"{scratch}/work")
+
+    assert sum(p.numInputRows for p in loads[0].recentProgress) == len(payloads)
+    found = history.select("signal_key", "signalName", "plant", "line", "reading").collect()
+    assert sorted(map(tuple, found)) == [("s1", "press", "P1", "L1", 152), ("s2", None, None, "L2", 8)]
+    rejected, unregistered = sensors.read_set_aside(spark, f"{scratch}/work")
+    assert {(r.offset, r.raw_value) for r in rejected.collect()} == set(enumerate(payloads)) - set(enumerate(payloads[:3]))
+    assert [(r.signal_key, r.reading) for r in unregistered.collect()] == [("new", 7)]
