signal_hourly_levels: sum readings up within their hour first

Symptom: The job spent about twice the CPU time that decoding its records takes.
Evidence: Every reading was joined to the next one across hours. The two sides of that join needed different columns, so Spark decoded all records for each: 4,091,946 rows read for 2,045,973 records, in two stages of 36 and 32 CPU seconds.
Fix: Readings are summed up within their signal and hour, where one window finds the next reading. Only the last reading of an hour can reach into later hours, so just one stored row per signal and hour is linked to the next.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 632 s, shuffle 1.25 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 239 -> 235 MB; at 6 GB of input CPU 5559 -> 2822 s, shuffle 7.43 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.42 GB, longest task 80 -> 82 s, peak JVM execution memory of a task 441 -> 437 MB; with hot keys, at 1 GB of input CPU 1014 -> 634 s, shuffle 1.25 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 239 -> 235 MB.

@@ -319,22 +319,31 @@ def signal_hourly_levels(spark: SparkSession, data_dir: str, hold_hours: int = 2
     holds until the signal's next one, but for ``hold_hours`` at most; the last
     one holds until its hour ends. Hours that only a held reading reaches have
     a row too. Sums are whole numbers, so the order of rows changes nothing.
+
+    Readings are first summed up within their hour. Only the last one of an hour
+    reaches into later hours, so these follow from one stored row per signal
+    and hour.
     """
     hour = 3_600_000_000
     readings = S.measurements(S.decode_readings(_records(spark, data_dir))).select(
-        "signal_key", "event_time", "reading", F.unix_micros("event_time").alias("start"))
-    held = keyed_neighbors(readings, ["signal_key"], [F.col("start")], ["start"], time_bucket("event_time"),
-                           previous=False, following=True)
-    first = F.floor(F.col("start") / hour)
-    end = F.when(F.col("next_start").isNull(), (first + 1) * hour).otherwise(
-        F.least("next_start", F.col("start") + hold_hours * hour))
-    parts = held.select("signal_key", "reading", "start", first.alias("first"), end.alias("end")).withColumn(
-        "hour", F.explode(F.sequence("first", F.floor((F.col("end") - 1) / hour))))
-    share = F.least("end", (F.col("hour") + 1) * hour) - F.greatest("start", F.col("hour") * hour)
-    return parts.withColumn("share", share).groupBy("signal_key", "hour").agg(
+        "signal_key", "reading", F.unix_micros("event_time").alias("start"), time_bucket("event_time").alias("hour"))
+    following = F.lead("start").over(Window.partitionBy("signal_key", "hour").orderBy("start"))
+    hours = readings.withColumn("share", F.coalesce(following - F.col("start"), F.lit(0))).groupBy("signal_key", "hour").agg(
         F.sum(F.col("reading") * F.col("share")).alias("level"), F.sum("share").alias("covered"),
-        F.count_if(F.col("hour") == F.col("first")).alias("readings")).select(
-        "signal_key", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        F.count(F.lit(1)).alias("readings"), F.min("start").alias("start"), F.max("start").alias("last_start"),
+        F.max_by("reading", "start").alias("last_reading"))
+    held = keyed_neighbors(materialize(hours, "signal_hourly_levels"), ["signal_key"], [F.col("hour")], ["start"],
+                           F.floor(F.col("hour") / 24), previous=False, following=True)
+    end = F.when(F.col("next_start").isNull(), (F.col("hour") + 1) * hour).otherwise(
+        F.least("next_start", F.col("last_start") + hold_hours * hour))
+    parts = held.withColumn("end", end).withColumn(
+        "reached", F.explode(F.sequence("hour", F.floor((F.col("end") - 1) / hour))))
+    share = F.least("end", (F.col("reached") + 1) * hour) - F.greatest("last_start", F.col("reached") * hour)
+    own = lambda name: F.when(F.col("reached") == F.col("hour"), F.col(name)).otherwise(0)
+    return parts.withColumn("share", share).groupBy("signal_key", "reached").agg(
+        F.sum(F.col("last_reading") * F.col("share") + own("level")).alias("level"),
+        F.sum(F.col("share") + own("covered")).alias("covered"), F.sum(own("readings")).alias("readings")).select(
+        "signal_key", F.timestamp_seconds(F.col("reached") * 3600).alias("hour_start"),
         (F.col("level") / F.col("covered")).alias("mean_value"), (F.col("covered") / 1e6).alias("covered_seconds"),
         "readings")
 

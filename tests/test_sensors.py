@@ -122,3 +122,23 @@ def test_history_load_reads_each_record_once(spark, scratch, monkeypatch):
     rejected, unregistered = sensors.read_set_aside(spark, f"{scratch}/work")
     assert {(r.offset, r.raw_value) for r in rejected.collect()} == set(enumerate(payloads)) - set(enumerate(payloads[:3]))
     assert [(r.signal_key, r.reading) for r in unregistered.collect()] == [("new", 7)]
+
+
+def test_hourly_levels_carry_readings_from_one_pass(spark, scratch):
+    sent = [("a", "10", "05:50:00"), ("a", "10", "05:50:00"), ("a", "4", "05:50:00"),  # one measurement, sent again
+            ("a", "20", "06:00:00"), ("a", "40", "06:30:00"), ("a", "0", "08:15:00"), ("b", "x", "06:00:00"), ("B", "-7.9", "06:59:59")]
+    records = [record(_payload({key: value}, f"2026-03-02T{at}Z"), i, t("2026-03-02 09:00:00")) for i, (key, value, at) in enumerate(sent)]
+    records += [record(_payload({"a": "9"}, "2026-03-04T00:00:00Z"), 20, t("2026-03-04 00:00:01")), record(None, 21, t("2026-03-04 00:00:01")),
+                record(_payload({"a": "9"}, None), 22, t("2026-03-04 00:00:01"))]
+    frame(spark, records).write.parquet(f"{scratch}/sensor_messages.parquet")
+
+    levels = sensors.signal_hourly_levels(spark, scratch)
+
+    # The records are not read again for the hours that a reading is carried into.
+    assert not [path for path in levels.inputFiles() if "sensor_messages" in path]
+    got = {(r.signal_key, r.hour_start.strftime("%d %H")): (r.mean_value, r.covered_seconds, r.readings) for r in levels.collect()}
+    assert {hour: got.pop(("a", hour)) for hour in ("02 05", "02 06", "02 07", "02 08", "03 08", "04 00")} == {
+        "02 05": (10, 600, 1), "02 06": (30, 3600, 2), "02 07": (40, 3600, 0), "02 08": (10, 3600, 1),
+        "03 08": (0, 900, 0), "04 00": (9, 3600, 1)}
+    assert got.pop(("B", "02 06")) == (-7, 1, 1)
+    assert len(got) == 23 and set(got.values()) == {(0, 3600, 0)}  # the reading of 08:15 holds for 24 hours
