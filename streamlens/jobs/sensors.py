line_incidents: work out the alert windows once

Symptom: The job shuffled about as much again as its alert windows need, and decoded every record twice.
Evidence: Alerts are joined to the incidents found from their own start times. Spark added a null check to one side of that join only, so the two sides no longer matched and each shuffled the same 62 MB of windows.
Fix: The alerts themselves are limited to windows with a start, which all of them have. Both sides of the join then have the same plan and share one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1086 -> 737 s, shuffle 1.55 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4842 -> 2990 s, shuffle 6.94 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.41 GB, longest task 82 -> 92 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1070 -> 764 s, shuffle 1.55 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 45 -> 56 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -189,7 +189,8 @@ def line_incidents(spark: SparkSession, data_dir: str, quiet_seconds: int = 60)
     that alerts in its first window; of several, the one furthest above.
     """
     group, keys = ["plant", "line"], ["_plant", "_line"]
-    alerting = _all_windows(spark, data_dir).where("is_alert").withColumns(
+    # The join below needs a start. Asked for here, both of its sides share one computation of the windows.
+    alerting = _all_windows(spark, data_dir).where("is_alert AND window_start IS NOT NULL").withColumns(
         {f"_{g}": F.coalesce(F.col(g), F.lit("\u0000")) for g in group})
     starts = alerting.select(*keys, "window_start").distinct()
     start, day = F.col("window_start"), time_bucket("window_start", 86400)

@@ -142,3 +142,22 @@ def test_hourly_levels_carry_readings_from_one_pass(spark, scratch):
         "03 08": (0, 900, 0), "04 00": (9, 3600, 1)}
     assert got.pop(("B", "02 06")) == (-7, 1, 1)
     assert len(got) == 23 and set(got.values()) == {(0, 3600, 0)}  # the reading of 08:15 holds for 24 hours
+
+
+def test_line_incidents_work_out_the_windows_once(spark, scratch):
+    sent = [("s1", "150", "07:00:01"), ("s1", "150", "07:00:01"), ("s3", "160", "07:00:02"), ("s1", "140", "07:01:10"),
+            ("s3", "140", "07:02:30"), ("s2", "131", "07:00:00"), ("s2", "130", "07:00:30"), ("s1", "abc", "07:01:30")]
+    frame(spark, [record(_payload({key: value}, f"2026-03-02T{at}Z"), i, t("2026-03-02 09:00:00")) for i, (key, value, at) in enumerate(sent)]
+          + [record(None, 20, t("2026-03-02 09:00:00")), record(_payload({"s1": "150"}, None), 21, t("2026-03-02 09:00:00"))]
+          ).write.parquet(f"{scratch}/sensor_messages.parquet")
+    spark.createDataFrame([("s1", "press", "Integer", "P1", "L1"), ("s2", None, "Integer", None, "L2"),
+                           ("s3", "flow", "Integer", "P1", "L1")], CATALOG).write.parquet(f"{scratch}/signal_catalog.parquet")
+
+    incidents = sensors.line_incidents(spark, scratch)
+
+    got = {(r.plant, r.line, f"{r.incident_start:%H:%M:%S}", f"{r.incident_end:%H:%M:%S}", r.signals, r.alert_windows, r.first_signal)
+           for r in incidents.collect()}
+    assert got == {("P1", "L1", "07:00:00", "07:01:20", 2, 3, "flow"), ("P1", "L1", "07:02:30", "07:02:40", 1, 1, "flow"),
+                   (None, "L2", "07:00:00", "07:00:10", 1, 1, None)}
+    plan = incidents._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("- Exchange hashpartitioning(window#") == 1
